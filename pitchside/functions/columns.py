@@ -107,8 +107,8 @@ def parse_day_first_date(text) -> Column:
     """Day-first ``d/M/yyyy`` text (one- or two-digit day and month) or a bare
     four-digit year to a date; anything else, including impossible dates, is null."""
     t = col(text)
-    dmy = F.when(t.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(t, F.lit("d/M/yyyy")))
-    year = F.when(t.rlike(r"^\d{4}$"), F.try_to_date(t, F.lit("yyyy")))
+    dmy = F.when(t.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(t, "d/M/yyyy"))
+    year = F.when(t.rlike(r"^\d{4}$"), F.try_to_date(t, "yyyy"))
     return F.coalesce(dmy, year)
 
 
@@ -136,7 +136,12 @@ def to_number(text, thousands: str | None = None) -> Column:
     t = F.trim(col(text))
     if thousands:
         t = F.replace(t, F.lit(thousands), F.lit(""))
-    return F.try_cast(t, "double")
+    return t.try_cast("double")
+
+
+def try_double(text) -> Column:
+    """Text to double, null when it is not a number."""
+    return col(text).try_cast("double")
 
 
 def trim_whitespace(text) -> Column:

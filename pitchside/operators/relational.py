@@ -128,7 +128,7 @@ def upsert_history(old: DataFrame, new: DataFrame, keys: Sequence[str],
     old_keys = old_d.select(*keys).dropDuplicates()
     cond = reduce(lambda a, b: a & b, [fresh[k].eqNullSafe(old_keys[k]) for k in keys])
     added = fresh.join(old_keys, cond, "left_anti")
-    return old_d.unionByName(added)
+    return old_d.unionByName(added.select(*old_d.columns))
 
 
 def schema_of(columns: Sequence[tuple[str, T.DataType]]) -> T.StructType:

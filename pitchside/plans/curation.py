@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitchside import schemas
 from pitchside.operators.curation import (FOOD_KEYWORDS, clean_places,
@@ -18,8 +19,8 @@ from pitchside.operators.curation import (FOOD_KEYWORDS, clean_places,
 from pitchside.operators.spatial import nearest_anchor, within_radius, within_range
 from pitchside.plans.common import facts_of, places_of, reviews_of, sql_with, table
 from pitchside.session import run_folder
-from pitchside.sources.files import (append_table, read_parquet_table,
-                                     replace_table, write_jsonl)
+from pitchside.sources.files import (append_table, read_csv, read_parquet_table,
+                                     replace_table, write_csv, write_jsonl)
 
 
 def _haversine_sql(lat1: str, lng1: str, lat2: str, lng2: str) -> str:
@@ -89,6 +90,10 @@ CURATION_CTES = {"curated_places": CURATED_PLACES_SQL,
                  "curated_reviews": CURATED_REVIEWS_SQL,
                  "review_facts": REVIEW_FACTS_SQL}
 
+EXPORT_PLACES_CSV_SQL = sql_with(
+    {"curated_places": CURATED_PLACES_SQL},
+    "SELECT * REPLACE (CAST(to_json(category) AS VARCHAR) AS category) FROM curated_places")
+
 CURATE_PLACES_SQL = sql_with({"curated_places": CURATED_PLACES_SQL},
                              "SELECT * FROM curated_places")
 CURATE_REVIEWS_SQL = sql_with({"curated_places": CURATED_PLACES_SQL,
@@ -191,3 +196,17 @@ def build_review_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_folder(spark, "review_facts")
     append_table(facts_of(spark, base_dir), out)
     return read_parquet_table(spark, out, schemas.REVIEW_FACT)
+
+
+PLACES_CSV = T.StructType([
+    T.StructField(f.name, T.StringType() if f.name == "category" else f.dataType)
+    for f in schemas.CURATED_PLACE.fields])
+
+
+def export_places_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curated places with the category list as JSON text, written as a
+    headered CSV (quoted where needed, no index column) and read back."""
+    out = run_folder(spark, "places_csv")
+    places = places_of(spark, base_dir).withColumn("category", F.to_json("category"))
+    write_csv(places.select(*PLACES_CSV.fieldNames()), out)
+    return read_csv(spark, out, PLACES_CSV)

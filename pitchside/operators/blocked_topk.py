@@ -26,12 +26,10 @@ ship_by_value(__name__)
 DEFAULT_BLOCK_SIZE = 512
 
 
-def _blocks(items: DataFrame, group: Sequence[str], id_col: str, block_size: int) -> DataFrame:
-    counts = items.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    nblocks = counts.select(*group, F.ceil(F.col("_n") / block_size).cast("int").alias("_nb"))
-    # One row per group: small next to the items, joined on the group key.
-    return (items.join(nblocks, list(group))
-            .withColumn("_blk", F.pmod(F.xxhash64(F.col(id_col)), F.col("_nb")).cast("int")))
+def _block_counts(items: DataFrame, group: Sequence[str], block_size: int, name: str) -> DataFrame:
+    """Per group, the number of blocks of at most ``block_size`` items."""
+    return (items.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+            .select(*group, F.ceil(F.col("_n") / block_size).cast("int").alias(name)))
 
 
 def blocked_top_k(left: DataFrame, right: DataFrame, group: Sequence[str], id_col: str,
@@ -49,15 +47,18 @@ def blocked_top_k(left: DataFrame, right: DataFrame, group: Sequence[str], id_co
     tie_col = tie_col or id_col
     # Fresh column identities, so a self-search is not an ambiguous self-join.
     right = right.select(*[F.col(c).alias(c) for c in right.columns])
-    lb = _blocks(left, group, id_col, block_size)
-    rb = _blocks(right, group, id_col, block_size)
-    # Left block bl meets every right block br of its group, and vice versa.
-    lx = lb.withColumn("_br", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))) \
-        .withColumnRenamed("_blk", "_bl")
-    rx = rb.withColumn("_bl", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))) \
-        .withColumnRenamed("_blk", "_br")
-    keys = [*group, "_bl", "_br"]
     group_list = list(group)
+    # Block counts per group: one small row per group, joined on the group key.
+    nb = _block_counts(left, group_list, block_size, "_nbl").join(
+        _block_counts(right, group_list, block_size, "_nbr"), group_list)
+    blk = lambda n: F.pmod(F.xxhash64(F.col(id_col)), F.col(n)).cast("int")
+    # Left block bl meets every right block br of its group, and vice versa.
+    lx = (left.join(nb, group_list).withColumn("_bl", blk("_nbl"))
+          .withColumn("_br", F.explode(F.sequence(F.lit(0), F.col("_nbr") - 1))))
+    nb_again = nb.select(*[F.col(c).alias(c) for c in nb.columns])
+    rx = (right.join(nb_again, group_list).withColumn("_br", blk("_nbr"))
+          .withColumn("_bl", F.explode(F.sequence(F.lit(0), F.col("_nbl") - 1))))
+    keys = [*group_list, "_bl", "_br"]
     other_id, other_tie = f"other_{id_col}", f"other_{tie_col}"
     tie_extra = "" if tie_col == id_col else f", {other_tie} string"
 

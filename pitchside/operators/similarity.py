@@ -19,8 +19,12 @@ from pitchside.operators.relational import keep_first, top_k
 
 ship_by_value(__name__)
 
-CANDIDATE_ORDER = [F.col("gmap_id").asc_nulls_last(), F.col("avg_rating").asc_nulls_first(),
-                   F.col("num_of_reviews").asc_nulls_first(), F.col("url").asc_nulls_first()]
+
+
+def candidate_order() -> list[Column]:
+    """Lowest gmap_id first; among rows of one gmap_id, smallest rating, count and url."""
+    return [F.col("gmap_id").asc_nulls_last(), F.col("avg_rating").asc_nulls_first(),
+            F.col("num_of_reviews").asc_nulls_first(), F.col("url").asc_nulls_first()]
 
 
 def candidates(places: DataFrame) -> DataFrame:
@@ -31,7 +35,7 @@ def candidates(places: DataFrame) -> DataFrame:
     the row with the smallest (avg_rating, num_of_reviews), nulls first.
     """
     firsts = keep_first(places.where(F.col("stadium").isNotNull() & F.col("name").isNotNull()),
-                        ["stadium", "name"], CANDIDATE_ORDER)
+                        ["stadium", "name"], candidate_order())
     return firsts.select(
         "stadium", "name", "gmap_id", "avg_rating", "url",
         F.coalesce("avg_rating", F.lit(0.0)).alias("_r"),

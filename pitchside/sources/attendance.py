@@ -13,6 +13,7 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from pitchside.functions.shipping import ship_by_value
@@ -88,7 +89,10 @@ def page_cells(html: str | None) -> dict:
     return parser.result()
 
 
-@pandas_udf("struct<r:array<string>, z:array<string>, h:array<string>, t:array<string>>")
+CELLS = T.StructType([T.StructField(n, T.ArrayType(T.StringType())) for n in ("r", "z", "h", "t")])
+
+
+@pandas_udf(CELLS)
 def _cells_udf(html: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([page_cells(h) for h in html], columns=["r", "z", "h", "t"])
 

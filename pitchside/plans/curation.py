@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchside import schemas
+from pitchside.functions.columns import epoch_ms_to_timestamp
 from pitchside.operators.curation import (FOOD_KEYWORDS, clean_places,
                                           filter_by_keywords)
 from pitchside.operators.spatial import nearest_anchor, within_radius, within_range
@@ -210,3 +211,62 @@ def export_places_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     places = places_of(spark, base_dir).withColumn("category", F.to_json("category"))
     write_csv(places.select(*PLACES_CSV.fieldNames()), out)
     return read_csv(spark, out, PLACES_CSV)
+
+
+def address_parts(address) -> list[F.Column]:
+    """Name, street, city, state and ZIP of ``name, street, city, ST zip``.
+
+    The address is cut at its first three ``', '`` and the tail at its first
+    space; missing parts are null, nothing is trimmed or re-cased.
+    """
+    parts = F.split(address, ", ", 4)
+    tail = F.get(parts, 3)
+    state_zip = F.split(tail, " ", 2)
+    return [F.get(parts, 0).alias("addr_name"), F.get(parts, 1).alias("street"),
+            F.get(parts, 2).alias("city"), F.get(state_zip, 0).alias("state"),
+            F.get(state_zip, 1).alias("zip")]
+
+
+def split_address(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each place row's address split into name, street, city, state and ZIP."""
+    places = table(spark, base_dir, "place_dump")
+    return places.select("gmap_id", "address", *address_parts(F.col("address")))
+
+
+def review_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct review time (epoch milliseconds) as a UTC timestamp and as
+    day/month/year and ISO dates; impossible times give nulls."""
+    reviews = table(spark, base_dir, "review_dump")
+    per_time = reviews.groupBy("time").agg(F.count(F.lit(1)).alias("rows"))
+    ts = epoch_ms_to_timestamp(F.col("time"))
+    return per_time.select("time", ts.alias("review_time"),
+                           F.date_format(ts, "dd/MM/yyyy").alias("date_dmy"),
+                           F.date_format(ts, "yyyy-MM-dd").alias("date_iso"), "rows")
+
+
+SPLIT_ADDRESS_SQL = """
+SELECT gmap_id, address,
+       parts[1] AS addr_name, parts[2] AS street, parts[3] AS city,
+       CASE WHEN parts[4] IS NULL THEN NULL
+            WHEN strpos(parts[4], ' ') = 0 THEN parts[4]
+            ELSE substr(parts[4], 1, strpos(parts[4], ' ') - 1) END AS state,
+       CASE WHEN strpos(parts[4], ' ') = 0 THEN NULL
+            ELSE substr(parts[4], strpos(parts[4], ' ') + 1) END AS zip
+FROM (
+  SELECT gmap_id, address,
+         CASE WHEN address IS NULL THEN NULL ELSE list_concat(
+           list_slice(string_split(address, ', '), 1, 3),
+           CASE WHEN len(string_split(address, ', ')) > 3
+                THEN [array_to_string(string_split(address, ', ')[4:], ', ')]
+                ELSE [] END) END AS parts
+  FROM place_dump)
+"""
+
+REVIEW_TIMESTAMPS_SQL = """
+SELECT "time", ts AS review_time, strftime(ts, '%d/%m/%Y') AS date_dmy,
+       strftime(ts, '%Y-%m-%d') AS date_iso, rows
+FROM (SELECT "time", count(*) AS rows,
+             CASE WHEN "time" BETWEEN -62135596800000 AND 253402300799999
+                  THEN make_timestamp("time" * 1000) END AS ts
+      FROM review_dump GROUP BY "time")
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.columns import (NO_DATA, epoch_ms_to_timestamp,
                                          mentions_keyword, nan_to_null)
-from pitchside.operators.spatial import nearest_anchor, within_range
+from pitchside.operators.spatial import inline_anchors, nearest_anchor, within_range
 from pitchside.schemas import FACT_COLUMNS
 
 # Food keywords matched, case-sensitively, as substrings of a place's
@@ -54,9 +54,10 @@ def curated_places(raw_places: DataFrame, anchors: DataFrame,
     """Food places inside some stadium's ±km box, without repeated rows,
     each tagged with its nearest stadium (``anchor_id``, ``stadium``,
     ``distance_km``)."""
+    table = inline_anchors(anchors)
     places = filter_by_keywords(clean_places(raw_places), "category", keywords)
-    places = within_range(places, anchors, km).dropDuplicates()
-    return nearest_anchor(places, anchors)
+    places = within_range(places, anchors, km, table=table).dropDuplicates()
+    return nearest_anchor(places, anchors, table=table)
 
 
 def state_from_path(path) -> F.Column:
@@ -92,11 +93,12 @@ def fill_fact_defaults(df: DataFrame) -> DataFrame:
 
 
 def review_facts(reviews: DataFrame, places: DataFrame) -> DataFrame:
-    """Curated reviews joined to curated places as distinct fact rows.
+    """Reviews joined to curated places as distinct fact rows.
 
-    The inner join gives k fact rows per review for a place present as k
-    curated rows; the hot places of the review side are split by adaptive
-    skew handling rather than landing in one task.
+    ``reviews`` are dated reviews, curated or not: the inner join itself
+    keeps only reviews of curated places, and gives k fact rows per review
+    for a place present as k curated rows. Hot places of the review side are
+    split by adaptive skew handling rather than landing in one task.
     """
     joined = reviews.select("gmap_id", "author", "rating", "text", "review_date").join(
         places.select("gmap_id", "stadium", "name", "address", "latitude", "longitude",

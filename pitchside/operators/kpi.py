@@ -2,9 +2,10 @@
 
 Monthly figures are aggregated first (partial aggregation on the map side,
 so a hot place or month never reaches one task unaggregated). The previous
-month is then found with an equi join on ``add_months(month, 1)``, which
-gives null after a gap in the calendar instead of the previous row, and
-needs no window over the whole table.
+month's values are then read with ``lag`` over each group's months, and only
+when the previous row is the immediately preceding calendar month, so a gap
+gives null. The window runs over aggregated months, one small partition per
+group, and the aggregate is computed once.
 """
 
 from __future__ import annotations
@@ -40,9 +41,12 @@ def with_previous_month(stats: DataFrame, columns: Sequence[str],
                         by: Sequence[str] = (), prefix: str = "prev_") -> DataFrame:
     """Attach the same group's values of the immediately preceding calendar
     month as ``prev_<column>``; null when that month has no row."""
-    prev = stats.select(*by, F.add_months("month", 1).alias("month"),
-                        *[F.col(c).alias(prefix + c) for c in columns])
-    return stats.join(prev, [*by, "month"], "left")
+    w = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy("month")
+    adjacent = F.lag("month").over(w) == F.add_months("month", -1)
+    out = stats
+    for c in columns:
+        out = out.withColumn(prefix + c, F.when(adjacent, F.lag(c).over(w)))
+    return out
 
 
 def relative_change(current, previous) -> F.Column:

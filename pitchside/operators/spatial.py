@@ -1,32 +1,43 @@
 """Joins between points (places) and anchors (stadiums).
 
-Anchors are a small dimension, but their number is still checked before a
-plan that depends on it being small is chosen:
-
-* up to ``MAX_INLINE_ANCHORS`` anchors, the nearest-anchor search inlines
-  them as a constant array, so points are neither shuffled nor joined;
-* the range tests broadcast the anchors up to ``MAX_BROADCAST_ANCHORS`` and
-  otherwise cover each anchor's box with grid cells and equi-join on the
-  cell, so no side is broadcast beyond a proven size.
+Anchors are a small dimension, but their number is checked before a plan
+that depends on it being small is chosen. Up to ``MAX_INLINE_ANCHORS``
+anchors are read once and inlined as a constant array, so the box test, the
+radius test and the nearest-anchor search are per-row expressions: points
+are neither joined nor shuffled. Beyond that bound the range tests cover
+each anchor's box with grid cells and equi-join on the cell, and nothing is
+broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.functions.columns import (KM_PER_DEGREE, haversine_km, in_box,
                                          nan_to_null)
 
 MAX_INLINE_ANCHORS = 5_000
-MAX_BROADCAST_ANCHORS = 50_000
 
 
-def _anchor_count(anchors: DataFrame, limit: int) -> int:
-    return anchors.limit(limit + 1).count()
+def inline_anchors(anchors: DataFrame) -> Column | None:
+    """The anchors as a constant array of (anchor_id, stadium, lat, lng)
+    structs, or None when there are more than ``MAX_INLINE_ANCHORS``."""
+    rows = (anchors.select("anchor_id", "name", "lat", "lng")
+            .limit(MAX_INLINE_ANCHORS + 1).collect())
+    if len(rows) > MAX_INLINE_ANCHORS:
+        return None
+    if not rows:
+        return F.array().cast("array<struct<anchor_id:bigint,stadium:string,"
+                              "lat:double,lng:double>>")
+    return F.array(*[
+        F.struct(F.lit(r["anchor_id"]).cast("bigint").alias("anchor_id"),
+                 F.lit(r["name"]).cast("string").alias("stadium"),
+                 F.lit(float(r["lat"])).alias("lat"), F.lit(float(r["lng"])).alias("lng"))
+        for r in rows])
 
 
-def _anchor_cells(anchors: DataFrame, half_lat: F.Column, half_lng: F.Column,
+def _anchor_cells(anchors: DataFrame, half_lat: Column, half_lng: Column,
                   cell_deg: float) -> DataFrame:
     """One row per (anchor, grid cell) the anchor's box touches."""
     return (anchors
@@ -38,18 +49,29 @@ def _anchor_cells(anchors: DataFrame, half_lat: F.Column, half_lng: F.Column,
                 F.floor((F.col("lng") + half_lng) / cell_deg)))))
 
 
+def _point(lat: str, lng: str) -> tuple[Column, Column]:
+    return nan_to_null(F.col(lat)), nan_to_null(F.col(lng))
+
+
+def in_any_box(table: Column, lat: str, lng: str, km: float) -> Column:
+    """True when the point lies in the box of some inlined anchor."""
+    p_lat, p_lng = _point(lat, lng)
+    return F.coalesce(F.exists(table, lambda a: in_box(p_lat, p_lng, a["lat"], a["lng"], km)),
+                      F.lit(False))
+
+
 def within_range(points: DataFrame, anchors: DataFrame, km: float = 10.0,
-                 lat: str = "latitude", lng: str = "longitude") -> DataFrame:
+                 lat: str = "latitude", lng: str = "longitude",
+                 table: Column | None = None) -> DataFrame:
     """Points inside the inclusive ±km box of at least one anchor (a semi join).
 
     Rows with a null or NaN coordinate never match. Each input row is kept at
     most once, however many boxes hold it.
     """
-    a = anchors.select(F.col("lat").alias("_a_lat"), F.col("lng").alias("_a_lng"))
-    p_lat, p_lng = nan_to_null(F.col(lat)), nan_to_null(F.col(lng))
-    if _anchor_count(anchors, MAX_BROADCAST_ANCHORS) <= MAX_BROADCAST_ANCHORS:
-        cond = in_box(p_lat, p_lng, F.col("_a_lat"), F.col("_a_lng"), km)
-        return points.join(F.broadcast(a), cond, "left_semi")
+    table = table if table is not None else inline_anchors(anchors)
+    if table is not None:
+        return points.where(in_any_box(table, lat, lng, km))
+    p_lat, p_lng = _point(lat, lng)
     cell = 2 * km / KM_PER_DEGREE
     cells = _anchor_cells(
         anchors, F.lit(km / KM_PER_DEGREE),
@@ -68,59 +90,46 @@ def within_radius(points: DataFrame, anchors: DataFrame, km: float = 10.0,
     """Every (point, anchor) pair at most ``km`` apart by haversine distance.
 
     Adds ``anchor_id``, ``stadium`` and ``distance_km``; a point near two
-    anchors gives two rows. A box test, cheap and exact as a prefilter since
-    the circle lies inside a slightly larger box, narrows pairs first.
+    anchors gives two rows.
     """
-    p_lat, p_lng = nan_to_null(F.col(lat)), nan_to_null(F.col(lng))
-    a = anchors.select("anchor_id", F.col("name").alias("stadium"),
-                       F.col("lat").alias("_a_lat"), F.col("lng").alias("_a_lng"))
-    # The circle fits in the box widened by 1%, guarding the prefilter
-    # against the sphere/degree approximation near the poles.
-    prefilter_km = km * 1.01
-    dist = haversine_km(p_lat, p_lng, F.col("_a_lat"), F.col("_a_lng"))
-    if _anchor_count(anchors, MAX_BROADCAST_ANCHORS) <= MAX_BROADCAST_ANCHORS:
-        pairs = points.join(
-            F.broadcast(a),
-            F.abs(p_lat - F.col("_a_lat")) <= prefilter_km / KM_PER_DEGREE * 1.01, "inner")
-    else:
-        cell = 2 * km / KM_PER_DEGREE
-        cells = _anchor_cells(
-            anchors, F.lit(prefilter_km / KM_PER_DEGREE * 1.01),
-            F.lit(prefilter_km) / (KM_PER_DEGREE * F.cos(F.radians("lat"))), cell)
-        cells = cells.select("_c_lat", "_c_lng", "anchor_id", F.col("name").alias("stadium"),
-                             F.col("lat").alias("_a_lat"), F.col("lng").alias("_a_lng"))
-        keyed = (points.withColumn("_c_lat", F.floor(p_lat / cell))
-                 .withColumn("_c_lng", F.floor(p_lng / cell)))
-        pairs = keyed.join(cells, ["_c_lat", "_c_lng"], "inner").drop("_c_lat", "_c_lng")
-    return (pairs.withColumn("distance_km", dist)
-            .where(F.col("distance_km") <= km)
-            .drop("_a_lat", "_a_lng"))
+    p_lat, p_lng = _point(lat, lng)
+    table = inline_anchors(anchors)
+    if table is not None:
+        near = F.filter(F.transform(table, lambda a: F.struct(
+            a["anchor_id"].alias("anchor_id"), a["stadium"].alias("stadium"),
+            haversine_km(p_lat, p_lng, a["lat"], a["lng"]).alias("distance_km"))),
+            lambda m: m["distance_km"] <= km)
+        return (points.withColumn("_m", F.explode(near))
+                .select("*", "_m.anchor_id", "_m.stadium", "_m.distance_km").drop("_m"))
+    # The circle lies inside the box widened by 2%, so the grid join on the
+    # widened box finds every candidate; the exact distance decides.
+    wide = km * 1.02
+    cell = 2 * wide / KM_PER_DEGREE
+    cells = _anchor_cells(
+        anchors, F.lit(wide / KM_PER_DEGREE),
+        F.lit(wide) / (KM_PER_DEGREE * F.cos(F.radians("lat"))), cell)
+    cells = cells.select("_c_lat", "_c_lng", "anchor_id", F.col("name").alias("stadium"),
+                         F.col("lat").alias("_a_lat"), F.col("lng").alias("_a_lng"))
+    keyed = (points.withColumn("_c_lat", F.floor(p_lat / cell))
+             .withColumn("_c_lng", F.floor(p_lng / cell)))
+    pairs = keyed.join(cells, ["_c_lat", "_c_lng"], "inner").drop("_c_lat", "_c_lng")
+    return (pairs.withColumn("distance_km", haversine_km(p_lat, p_lng, "_a_lat", "_a_lng"))
+            .where(F.col("distance_km") <= km).drop("_a_lat", "_a_lng"))
 
 
 def nearest_anchor(points: DataFrame, anchors: DataFrame,
-                   lat: str = "latitude", lng: str = "longitude") -> DataFrame:
+                   lat: str = "latitude", lng: str = "longitude",
+                   table: Column | None = None) -> DataFrame:
     """Tag each point with its nearest anchor over all anchors, however far.
 
     Adds ``anchor_id``, ``stadium`` and ``distance_km``; the lowest anchor_id
-    wins ties; a null or NaN coordinate gives nulls. The anchors (a bounded
-    dimension, checked here) are inlined as a constant array, so the points
-    keep their partitioning and no join or shuffle happens.
+    wins ties; a null or NaN coordinate gives nulls. The inlined anchors are
+    scanned per row, so the points keep their partitioning.
     """
-    n = _anchor_count(anchors, MAX_INLINE_ANCHORS)
-    if n > MAX_INLINE_ANCHORS:
-        raise ValueError(
-            f"nearest_anchor inlines at most {MAX_INLINE_ANCHORS} anchors; got more")
-    rows = anchors.select("anchor_id", "name", "lat", "lng").collect()
-    p_lat, p_lng = nan_to_null(F.col(lat)), nan_to_null(F.col(lng))
-    if not rows:
-        return (points.withColumn("anchor_id", F.lit(None).cast("bigint"))
-                .withColumn("stadium", F.lit(None).cast("string"))
-                .withColumn("distance_km", F.lit(None).cast("double")))
-    table = F.array(*[
-        F.struct(F.lit(r["anchor_id"]).cast("bigint").alias("anchor_id"),
-                 F.lit(r["name"]).cast("string").alias("stadium"),
-                 F.lit(float(r["lat"])).alias("lat"), F.lit(float(r["lng"])).alias("lng"))
-        for r in rows])
+    table = table if table is not None else inline_anchors(anchors)
+    if table is None:
+        raise ValueError(f"nearest_anchor searches at most {MAX_INLINE_ANCHORS} anchors")
+    p_lat, p_lng = _point(lat, lng)
     best = F.array_min(F.transform(table, lambda a: F.struct(
         haversine_km(p_lat, p_lng, a["lat"], a["lng"]).alias("d"),
         a["anchor_id"].alias("anchor_id"), a["stadium"].alias("stadium"))))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.operators.curation import (curated_places, curated_reviews,
-                                          review_facts)
+                                          dated_reviews, review_facts)
 from pitchside.sources.files import read_table
 
 
@@ -33,7 +33,7 @@ def reviews_of(spark: SparkSession, base_dir: str, places: DataFrame | None = No
 def facts_of(spark: SparkSession, base_dir: str, places: DataFrame | None = None) -> DataFrame:
     """The review fact table built from the dumps."""
     places = places if places is not None else places_of(spark, base_dir)
-    return review_facts(reviews_of(spark, base_dir, places), places)
+    return review_facts(dated_reviews(table(spark, base_dir, "review_dump")), places)
 
 
 def sql_with(ctes: dict[str, str], body: str) -> str:

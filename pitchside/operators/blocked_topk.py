@@ -68,21 +68,27 @@ def blocked_top_k(left: DataFrame, right: DataFrame, group: Sequence[str], id_co
             return pd.DataFrame(columns=cols)
         scores = np.asarray(score_block(l_pdf, r_pdf), dtype=np.float64)
         key = -scores if higher_is_better else scores.copy()
+        l_ids, r_ids = l_pdf[id_col].to_numpy(), r_pdf[id_col].to_numpy()
         if exclude_self:
-            same = l_pdf[id_col].to_numpy()[:, None] == r_pdf[id_col].to_numpy()[None, :]
-            key[same] = np.inf
-        ties = np.argsort(np.argsort(r_pdf[tie_col].to_numpy(), kind="stable"), kind="stable")
-        out = []
-        r_ids, r_ties = r_pdf[id_col].to_numpy(), r_pdf[tie_col].to_numpy()
-        for i in range(len(l_pdf)):
-            order = np.lexsort((ties, key[i]))
-            order = order[np.isfinite(key[i][order])][:k]
-            for j in order:
-                row = [l_pdf[c].iloc[i] for c in group_list] + [l_pdf[id_col].iloc[i], r_ids[j],
-                                                                 float(scores[i, j])]
-                if tie_col != id_col:
-                    row.append(r_ties[j])
-                out.append(row)
+            key[l_ids[:, None] == r_ids[None, :]] = np.inf
+        r_ties = r_pdf[tie_col].to_numpy()
+        tie_rank = np.argsort(np.argsort(r_ties, kind="stable"), kind="stable")
+        # Candidates: everything at or below each row's k-th key, so ties at
+        # the cut are all kept; then an exact sort on (row, key, tie).
+        kk = min(k, key.shape[1])
+        kth = np.partition(key, kk - 1, axis=1)[:, kk - 1]
+        rows, cand = np.nonzero((key <= kth[:, None]) & np.isfinite(key))
+        order = np.lexsort((tie_rank[cand], key[rows, cand], rows))
+        rows, cand = rows[order], cand[order]
+        starts = np.searchsorted(rows, rows, side="left")
+        keep = (np.arange(len(rows)) - starts) < k
+        rows, cand = rows[keep], cand[keep]
+        out = {c: l_pdf[c].to_numpy()[rows] for c in group_list}
+        out[id_col] = l_ids[rows]
+        out[other_id] = r_ids[cand]
+        out["score"] = scores[rows, cand]
+        if tie_col != id_col:
+            out[other_tie] = r_ties[cand]
         return pd.DataFrame(out, columns=cols)
 
     group_types = ", ".join(f"{g} {left.schema[g].dataType.simpleString()}" for g in group_list)

@@ -112,9 +112,8 @@ SELECT DISTINCT gmap_id, name, latitude, longitude FROM (
 WHERE EXISTS (SELECT 1 FROM anchor_list a WHERE {BOX_SQL})
 """
 
-_DISTINCT_POINTS_SQL = f"""
-SELECT DISTINCT gmap_id, {_nan_sql('latitude')} AS latitude, {_nan_sql('longitude')} AS longitude
-FROM place_dump
+_DISTINCT_POINTS_SQL = """
+SELECT DISTINCT gmap_id, latitude, longitude FROM place_dump
 """
 
 NEAREST_STADIUM_SQL = f"""
@@ -123,13 +122,14 @@ WITH pts AS ({_DISTINCT_POINTS_SQL}), ranked AS (
          {_haversine_sql('p.latitude', 'p.longitude', 'a.lat', 'a.lng')} AS distance_km
   FROM pts p, anchor_list a
   WHERE p.latitude IS NOT NULL AND p.longitude IS NOT NULL
+    AND NOT isnan(p.latitude) AND NOT isnan(p.longitude)
   QUALIFY row_number() OVER (PARTITION BY p.gmap_id, p.latitude, p.longitude
                              ORDER BY distance_km, a.anchor_id) = 1
 )
 SELECT * FROM ranked
 UNION ALL
 SELECT gmap_id, latitude, longitude, NULL, NULL, NULL FROM pts
-WHERE latitude IS NULL OR longitude IS NULL
+WHERE latitude IS NULL OR longitude IS NULL OR isnan(latitude) OR isnan(longitude)
 """
 
 PLACES_WITHIN_RADIUS_SQL = f"""
@@ -138,6 +138,7 @@ WITH pts AS ({_DISTINCT_POINTS_SQL}), d AS (
          {_haversine_sql('p.latitude', 'p.longitude', 'a.lat', 'a.lng')} AS distance_km
   FROM pts p, anchor_list a
   WHERE p.latitude IS NOT NULL AND p.longitude IS NOT NULL
+    AND NOT isnan(p.latitude) AND NOT isnan(p.longitude)
 )
 SELECT * FROM d WHERE distance_km <= 10
 """
@@ -158,7 +159,9 @@ def places_within_range(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _distinct_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    return (clean_places(table(spark, base_dir, "place_dump"))
+    """Distinct place locations as dumped (a NaN coordinate stays NaN in the
+    output; the spatial operators read it as missing)."""
+    return (table(spark, base_dir, "place_dump")
             .select("gmap_id", "latitude", "longitude").dropDuplicates())
 
 
@@ -170,8 +173,7 @@ def nearest_stadium(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def places_within_radius(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every (place, stadium) pair within a true 10 km haversine radius."""
-    points = _distinct_points(spark, base_dir).where(
-        F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    points = _distinct_points(spark, base_dir)
     return within_radius(points, table(spark, base_dir, "anchor_list"), 10.0).select(
         "gmap_id", "latitude", "longitude", "anchor_id", "stadium", "distance_km")
 

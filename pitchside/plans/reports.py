@@ -288,3 +288,76 @@ SELECT count(*) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM review_du
        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM review_dump)) AS duplicates
 FROM review_dump
 """
+
+
+def review_reply_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stadium and month: curated reviews and the share with an owner reply.
+
+    The owner reply is dropped by curation, so this reads it from the raw
+    reviews, dates them the same way and attaches each curated place's
+    stadium (a place near two stadiums counts at both)."""
+    from pitchside.functions.columns import epoch_ms_to_timestamp, month_start
+
+    places = places_of(spark, base_dir).select("gmap_id", "stadium").dropDuplicates()
+    raw = table(spark, base_dir, "review_dump")
+    dated = raw.select("gmap_id", F.to_date(epoch_ms_to_timestamp("time")).alias("review_date"),
+                       F.col("resp").isNotNull().alias("_replied"))
+    rows = dated.where(F.col("review_date").isNotNull()).join(places, "gmap_id")
+    return (rows.groupBy("stadium", month_start("review_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("reviews"), F.count_if("_replied").alias("replied"))
+            .withColumn("reply_share", F.col("replied") / F.col("reviews")))
+
+
+def stadium_catchment_overlap(spark: SparkSession, base_dir: str, km: float = 10.0) -> DataFrame:
+    """Curated places lying in the ±km box of two or more stadiums, one row
+    per (place, stadium) box that holds it, with the distance and the number
+    of boxes; it sizes how much nearby stadiums share their catchment."""
+    from pitchside.functions.columns import haversine_km, in_box
+    from pitchside.operators.spatial import inline_anchors
+
+    places = places_of(spark, base_dir).select("gmap_id", "name", "latitude",
+                                               "longitude").dropDuplicates()
+    anchors = table(spark, base_dir, "anchor_list")
+    anchor_array = inline_anchors(anchors)
+    if anchor_array is None:
+        raise ValueError("too many stadiums to inline")
+    lat, lng = F.col("latitude"), F.col("longitude")
+    boxes = F.filter(F.transform(anchor_array, lambda a: F.struct(
+        a["anchor_id"].alias("anchor_id"), a["stadium"].alias("stadium"),
+        haversine_km(lat, lng, a["lat"], a["lng"]).alias("distance_km"),
+        in_box(lat, lng, a["lat"], a["lng"], km).alias("_in"))), lambda b: b["_in"])
+    shared = places.withColumn("_b", boxes).where(F.size("_b") >= 2)
+    return shared.select("gmap_id", "name", F.size("_b").alias("boxes"),
+                         F.explode("_b").alias("b")).select(
+        "gmap_id", "name", "b.anchor_id", "b.stadium", "b.distance_km", "boxes")
+
+
+REVIEW_REPLY_RATE_SQL = sql_with(_P, """
+SELECT p.stadium, CAST(date_trunc('month', d.review_date) AS DATE) AS month, count(*) AS reviews,
+       count(*) FILTER (WHERE d.replied) AS replied,
+       count(*) FILTER (WHERE d.replied) / count(*)::DOUBLE AS reply_share
+FROM (SELECT gmap_id, resp IS NOT NULL AS replied,
+             CAST(CASE WHEN "time" BETWEEN -62135596800000 AND 253402300799999
+                       THEN make_timestamp("time" * 1000) END AS DATE) AS review_date
+      FROM review_dump) d
+JOIN (SELECT DISTINCT gmap_id, stadium FROM curated_places) p ON p.gmap_id = d.gmap_id
+WHERE d.review_date IS NOT NULL
+GROUP BY ALL
+""")
+
+STADIUM_CATCHMENT_OVERLAP_SQL = sql_with(_P, """
+SELECT gmap_id, name, anchor_id, stadium, distance_km,
+       count(*) OVER (PARTITION BY gmap_id, name, latitude, longitude) AS boxes
+FROM (
+  SELECT p.gmap_id, p.name, p.latitude, p.longitude, a.anchor_id, a.name AS stadium,
+         2 * 6371.0 * atan2(sqrt(pow(sin((radians(a.lat) - radians(p.latitude)) / 2), 2)
+           + cos(radians(p.latitude)) * cos(radians(a.lat))
+           * pow(sin((radians(a.lng) - radians(p.longitude)) / 2), 2)),
+           sqrt(1 - (pow(sin((radians(a.lat) - radians(p.latitude)) / 2), 2)
+           + cos(radians(p.latitude)) * cos(radians(a.lat))
+           * pow(sin((radians(a.lng) - radians(p.longitude)) / 2), 2)))) AS distance_km
+  FROM (SELECT DISTINCT gmap_id, name, latitude, longitude FROM curated_places) p, anchor_list a
+  WHERE abs(p.latitude - a.lat) <= 10 / 111.0
+    AND abs(p.longitude - a.lng) <= 10 / (111.0 * cos(radians(a.lat))))
+QUALIFY boxes >= 2
+""")

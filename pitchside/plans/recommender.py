@@ -3,6 +3,8 @@ learns from, keyword search and the sampling and splitting of those rows."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,12 +136,25 @@ def recommend_by_keyword(spark: SparkSession, base_dir: str, keyword: str = DEFA
 def sample_rows(rows: DataFrame, n: int, seed: int) -> DataFrame:
     """A uniform sample of at most n rows without replacement, fixed by seed.
 
-    Each row gets a pseudo-random key from a hash of its content and the
-    seed; the n smallest keys are kept (each task keeps its own n smallest
-    before one merge of bounded size).
+    Each row gets a pseudo-random 64-bit key from a hash of its content and
+    the seed, and the n smallest keys are kept. Keys are uniform, so a
+    threshold admitting n plus a few standard deviations of rows is computed
+    from the row count; the rows under it (checked to be at least n, else
+    the margin widens) are the only ones sorted, so no task ever merges the
+    per-partition top n of every partition.
     """
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in rows.columns])
-    return rows.withColumn("_u", key).orderBy("_u").limit(n).drop("_u")
+    keyed = rows.withColumn("_u", F.xxhash64(F.lit(seed), *[F.col(c) for c in rows.columns]))
+    total = rows.count()
+    if total <= n:
+        return rows
+    margin = 6.0
+    while True:
+        share = min(1.0, (n + margin * math.sqrt(n) + 16) / total)
+        threshold = -(2 ** 63) + int(share * 2.0 ** 64)
+        under = keyed.where(F.col("_u") < F.lit(threshold)) if share < 1.0 else keyed
+        if share >= 1.0 or under.count() >= n:
+            return under.orderBy("_u").limit(n).drop("_u")
+        margin *= 2
 
 
 def sample_reviews(spark: SparkSession, base_dir: str, n: int = SAMPLE_ROWS,

@@ -131,31 +131,50 @@ def stream_review_history(spark: SparkSession, search_landing: str, details_land
     """Maintain a duplicate-free review history from weekly snapshots.
 
     A batch's rows are deduplicated, each kept in its earliest week of the
-    batch, and anti-joined (null equal to null on all 13 columns) against the
-    history outside the batch's weeks; the batch's weeks are then rewritten.
-    No watermark: a review first shown long after its date is admitted.
-    Weeks are expected to land in order.
+    batch, and compared (null equal to null on all 13 columns) with the
+    stored history outside the batch's weeks; rows already stored are
+    dropped and the batch's weeks are rewritten. The history is partitioned
+    by review month and week, so only the months the batch touches are read,
+    and the small batch is the broadcast side, so the history is scanned
+    but never shuffled. No watermark: a review first shown long after its
+    date is admitted. Weeks are expected to land in order.
     """
     cols = schemas.FACT_COLUMNS
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         snap = _batch_snapshot(spark, batch, details_landing)
-        first = snap.groupBy(*cols).agg(F.min(WEEK).alias(WEEK))
-        weeks = [r[0] for r in first.select(WEEK).distinct().collect()]
-        history = _table_or_none(spark, target, T_WEEKLY)
+        first = (snap.groupBy(*cols).agg(F.min(WEEK).alias(WEEK))
+                 .withColumn(REVIEW_MONTH, month_start("review_date")))
+        keys = first.select(WEEK, REVIEW_MONTH).distinct().collect()
+        weeks = sorted({r[0] for r in keys})
+        months = sorted({r[1] for r in keys if r[1] is not None})
+        history = _table_or_none(spark, target, T_HISTORY)
         if history is not None and weeks:
-            known = history.where(~F.col(WEEK).isin(weeks)).select(*cols)
-            cond = None
-            for c in cols:
-                e = first[c].eqNullSafe(known[c])
-                cond = e if cond is None else cond & e
-            first = first.join(known, cond, "left_anti")
-        _overwrite_weeks(first.select(*cols, WEEK), target)
+            in_months = F.col(REVIEW_MONTH).isin(months) if months else F.lit(False)
+            if any(r[1] is None for r in keys):
+                in_months = in_months | F.col(REVIEW_MONTH).isNull()
+            known = history.where(in_months & ~F.col(WEEK).isin(weeks)).select(*cols)
+            rows = first.select(*cols)
+            small = rows.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+            probe = F.broadcast(rows) if small else rows
+            stored = known.join(probe, _null_safe_equal(known, probe, cols), "left_semi")
+            first = first.join(stored, _null_safe_equal(first, stored, cols), "left_anti")
+        (first.select(*cols, REVIEW_MONTH, WEEK).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(REVIEW_MONTH, WEEK).parquet(target))
 
     _run(response_stream(spark, search_landing, max_files).writeStream.foreachBatch(merge),
          checkpoint)
 
 
+def _null_safe_equal(a: DataFrame, b: DataFrame, cols) -> F.Column:
+    cond = None
+    for c in cols:
+        e = a[c].eqNullSafe(b[c])
+        cond = e if cond is None else cond & e
+    return cond
+
+
 def delivery_stream(spark: SparkSession, landing: str, max_files: int | None = 1) -> DataFrame:
     """Stadium CSV deliveries as they land, with each file's path as
     ``delivery`` (the delivery date is read from the path)."""
@@ -187,8 +206,12 @@ def read_delivery_files(spark: SparkSession, landing: str) -> DataFrame:
         "delivery", F.col("_metadata.file_path"))
 
 
-T_WEEKLY = T.StructType([*schemas.REVIEW_FACT.fields,
-                                 T.StructField(WEEK, T.DateType())])
+REVIEW_MONTH = "review_month"
+# A weekly batch is broadcast when it has at most this many rows.
+MAX_BROADCAST_ROWS = 2_000_000
+T_HISTORY = T.StructType([*schemas.REVIEW_FACT.fields,
+                          T.StructField(REVIEW_MONTH, T.DateType()),
+                          T.StructField(WEEK, T.DateType())])
 
 # A delivery file: the feed's columns without the file name, which is the delivery.
 DELIVERY_CSV = T.StructType(

@@ -133,3 +133,59 @@ def upsert_history(old: DataFrame, new: DataFrame, keys: Sequence[str],
 
 def schema_of(columns: Sequence[tuple[str, T.DataType]]) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in columns])
+
+
+def sort_rows(df: DataFrame, by: Sequence[str], ascending: Sequence[bool] | bool = True) -> DataFrame:
+    """Sort with missing values last in both directions."""
+    asc = [ascending] * len(by) if isinstance(ascending, bool) else list(ascending)
+    return df.orderBy(*_orders(by, asc))
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Strict casts: a value that does not convert fails the job (under ANSI
+    mode) instead of silently becoming null."""
+    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
+
+
+def drop_missing(df: DataFrame, subset: Sequence[str]) -> DataFrame:
+    """Rows with a value in every column of ``subset``."""
+    return df.dropna(subset=list(subset))
+
+
+def require_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Fail early when an input lacks a column the job needs."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"missing required columns: {missing}")
+    return df
+
+
+def collapse_duplicate_columns(df: DataFrame, how: str = "first") -> DataFrame:
+    """One column per name where an input carries several of the same name
+    (as stacked CSV exports do): ``first`` keeps the first, ``coalesce``
+    takes the first non-null value across them."""
+    names = df.columns
+    positional = df.toDF(*[f"_c{i}" for i in range(len(names))])
+    out = []
+    for name in dict.fromkeys(names):
+        same = [f"_c{i}" for i, n in enumerate(names) if n == name]
+        col = F.col(same[0]) if how == "first" or len(same) == 1 else F.coalesce(*same)
+        out.append(col.alias(name))
+    return positional.select(*out)
+
+
+def align_features(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Full outer join of two feature blocks on ``key``; a feature missing
+    on one side becomes 0."""
+    joined = left.join(right, key, "full")
+    numeric = [f.name for f in joined.schema.fields
+               if f.name != key and isinstance(f.dataType, T.NumericType)]
+    return joined.fillna(0, numeric)
+
+
+def stringify_nested(df: DataFrame) -> DataFrame:
+    """Every list, map or struct column as its JSON text (null stays null)."""
+    nested = (T.ArrayType, T.MapType, T.StructType)
+    return df.select(*[F.to_json(F.col(f"`{f.name}`")).alias(f.name)
+                       if isinstance(f.dataType, nested) else F.col(f"`{f.name}`")
+                       for f in df.schema.fields])

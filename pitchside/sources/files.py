@@ -143,3 +143,15 @@ def read_json_arrays(spark: SparkSession, path: str, schema: T.StructType) -> Da
     """Read JSON array documents written by :func:`write_json_arrays`."""
     return (spark.read.schema(schema).option("multiLine", "true")
             .json(path).select(*[f.name for f in schema.fields]))
+
+
+def anchor_table(spark: SparkSession, records) -> DataFrame:
+    """A stadium dimension from an ordered list of (name, lat, lng); the list
+    position becomes ``anchor_id``."""
+    rows = [(i, name, float(lat), float(lng)) for i, (name, lat, lng) in enumerate(records)]
+    return spark.createDataFrame(rows, schemas.ANCHOR_LIST)
+
+
+def scan_table(spark: SparkSession, name: str, columns) -> DataFrame:
+    """The listed columns of a catalog table; the scan reads only those."""
+    return spark.table(name).select(*columns)

@@ -363,3 +363,30 @@ def test_split_is_by_place_and_near_one_fifth(spark):
     share = split.where("split = 'test'").count() / split.count()
     assert 0.18 <= share <= 0.22
     assert split.where(F.col("gmap_id").isNull()).select("split").distinct().count() == 1
+
+
+def test_small_table_helpers(spark):
+    from pitchside.sources.files import anchor_table
+
+    a = anchor_table(spark, [("North Park", 1.0, 2.0), ("South Park", 3, 4)])
+    assert [tuple(r) for r in a.collect()] == [(0, "North Park", 1.0, 2.0),
+                                               (1, "South Park", 3.0, 4.0)]
+    df = spark.createDataFrame([(1, None, "x"), (None, 2, None)], "a int, b int, c string")
+    dup = df.toDF("k", "k", "c")
+    assert [tuple(r) for r in relational.collapse_duplicate_columns(dup).collect()] == [
+        (1, "x"), (None, None)]
+    assert [tuple(r) for r in relational.collapse_duplicate_columns(dup, "coalesce")
+            .collect()] == [(1, "x"), (2, None)]
+    s = relational.sort_rows(df, ["a"], False).collect()
+    assert [r["a"] for r in s] == [1, None]
+    assert relational.drop_missing(df, ["a"]).count() == 1
+    with pytest.raises(ValueError):
+        relational.require_columns(df, ["a", "zz"])
+    left = spark.createDataFrame([("p", 1.0)], "name string, r double")
+    right = spark.createDataFrame([("q", 1)], "name string, pizza int")
+    got = {r["name"]: (r["r"], r["pizza"])
+           for r in relational.align_features(left, right, "name").collect()}
+    assert got == {"p": (1.0, 0), "q": (0.0, 1)}
+    nested = spark.createDataFrame([(["a", "b"], {"k": 1}, None)],
+                                   "l array<string>, m map<string,int>, n array<int>")
+    assert tuple(relational.stringify_nested(nested).first()) == ('["a","b"]', '{"k":1}', None)

@@ -28,10 +28,6 @@ FOOD_KEYWORDS = [
     "vegetarian", "veggie", "wine",
 ]
 
-PLACE_COLUMNS = ["gmap_id", "name", "address", "latitude", "longitude", "category",
-                 "avg_rating", "num_of_reviews", "url"]
-
-
 def filter_by_keywords(df: DataFrame, labels: str = "category",
                        keywords=FOOD_KEYWORDS, ignore_case: bool = False) -> DataFrame:
     """Rows whose labels mention some keyword; null or empty labels fail."""

@@ -113,12 +113,6 @@ def merge_history(old: DataFrame | None, new: DataFrame) -> DataFrame:
     return merged.dropDuplicates()
 
 
-def null_safe_key(cols: Sequence[str]) -> Column:
-    """A struct of the key columns; structs compare null to null as equal in
-    grouping, so it works as a null-safe join or grouping key."""
-    return F.struct(*[F.col(c) for c in cols])
-
-
 def upsert_history(old: DataFrame, new: DataFrame, keys: Sequence[str],
                    order_by: Sequence[Column | str]) -> DataFrame:
     """Keep every distinct stored row and add, for each key not yet stored,
@@ -131,10 +125,6 @@ def upsert_history(old: DataFrame, new: DataFrame, keys: Sequence[str],
     return old_d.unionByName(added.select(*old_d.columns))
 
 
-def schema_of(columns: Sequence[tuple[str, T.DataType]]) -> T.StructType:
-    return T.StructType([T.StructField(n, t) for n, t in columns])
-
-
 def sort_rows(df: DataFrame, by: Sequence[str], ascending: Sequence[bool] | bool = True) -> DataFrame:
     """Sort with missing values last in both directions."""
     asc = [ascending] * len(by) if isinstance(ascending, bool) else list(ascending)

@@ -14,8 +14,7 @@ from pyspark.sql import types as T
 from pitchside import schemas
 from pitchside.functions.columns import is_valid_rating, title_case, trim_whitespace, try_double
 from pitchside.operators.relational import keep_first, surrogate_key, top_k
-from pitchside.plans.common import facts_of, sql_with, table
-from pitchside.plans.curation import CURATION_CTES
+from pitchside.plans.common import facts_of, table
 from pitchside.session import run_folder
 from pitchside.sources.attendance import extract_attendance as extract_records
 from pitchside.sources.attendance import ATTENDANCE_COLUMNS, typed_attendance

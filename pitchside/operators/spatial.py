@@ -5,8 +5,9 @@ that depends on it being small is chosen. Up to ``MAX_INLINE_ANCHORS``
 anchors are read once and inlined as a constant array, so the box test, the
 radius test and the nearest-anchor search are per-row expressions: points
 are neither joined nor shuffled. Beyond that bound the range tests cover
-each anchor's box with grid cells and equi-join on the cell, and nothing is
-broadcast.
+each anchor's box with grid cells and equi-join on the cell, and the
+nearest-anchor search widens a grid until every location is settled exactly;
+nothing is broadcast.
 """
 
 from __future__ import annotations
@@ -128,7 +129,7 @@ def nearest_anchor(points: DataFrame, anchors: DataFrame,
     """
     table = table if table is not None else inline_anchors(anchors)
     if table is None:
-        raise ValueError(f"nearest_anchor searches at most {MAX_INLINE_ANCHORS} anchors")
+        return _nearest_by_grid(points, anchors, lat, lng)
     p_lat, p_lng = _point(lat, lng)
     best = F.array_min(F.transform(table, lambda a: F.struct(
         haversine_km(p_lat, p_lng, a["lat"], a["lng"]).alias("d"),
@@ -139,3 +140,87 @@ def nearest_anchor(points: DataFrame, anchors: DataFrame,
             .withColumn("stadium", F.col("_best.stadium"))
             .withColumn("distance_km", F.col("_best.d"))
             .drop("_best"))
+
+
+# First grid cell size, in degrees, of the nearest search over long anchor lists.
+GRID_START_DEG = 1.0
+
+
+def _edge_bound_km(lat: Column, lng: Column, cell: float) -> Column:
+    """A lower bound of the distance from a location to any point outside
+    the 3×3 block of cells around it.
+
+    Leaving the block means crossing a latitude edge (at least the meridian
+    arc to it) or a longitude edge (at least the cross-track distance to that
+    meridian's great circle, ``asin(|sin Δλ|·cos φ)``); an edge beyond a pole,
+    or a block spanning every longitude, sets no bound on that side.
+    """
+    from pitchside.functions.columns import EARTH_RADIUS_KM
+
+    far = F.lit(1e9)
+    ci, cj = F.floor(lat / cell), F.floor(lng / cell)
+    lo_lat, hi_lat = (ci - 1) * cell, (ci + 2) * cell
+    km_lat = F.least(
+        F.when(lo_lat > -90, F.radians(lat - lo_lat) * EARTH_RADIUS_KM).otherwise(far),
+        F.when(hi_lat < 90, F.radians(hi_lat - lat) * EARTH_RADIUS_KM).otherwise(far))
+
+    def cross_track(edge: Column) -> Column:
+        return EARTH_RADIUS_KM * F.asin(
+            F.abs(F.sin(F.radians(lng - edge))) * F.cos(F.radians(lat)))
+
+    if 3 * cell >= 360:
+        km_lng = far
+    else:
+        km_lng = F.least(cross_track((cj - 1) * cell), cross_track((cj + 2) * cell))
+    return F.least(km_lat, km_lng)
+
+
+def _nearest_by_grid(points: DataFrame, anchors: DataFrame, lat: str, lng: str) -> DataFrame:
+    """Exact nearest anchor for anchor lists too large to inline.
+
+    Distinct locations are matched with anchors in the 3×3 block of grid
+    cells around them (anchors are copied across the antimeridian). A
+    location is settled when its best candidate is closer than any point
+    outside the block can be; the others retry with cells four times wider.
+    With 256° cells every block holds every anchor, so the search ends
+    there. Pending locations are checkpointed between rounds.
+    """
+    from pitchside.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(points.sparkSession)
+    p_lat, p_lng = _point(lat, lng)
+    locs = (points.select(p_lat.alias("_lat"), p_lng.alias("_lng"))
+            .where(F.col("_lat").isNotNull() & F.col("_lng").isNotNull()).dropDuplicates())
+    a = anchors.select("anchor_id", F.col("name").alias("stadium"),
+                       F.col("lat").alias("_a_lat"), F.col("lng").alias("_a_lng"))
+    a = (a.withColumn("_shift", F.explode(F.array(F.lit(-360.0), F.lit(0.0), F.lit(360.0))))
+         .withColumn("_a_lng_s", F.col("_a_lng") + F.col("_shift")))
+    settled, pending, cell = [], locs.checkpoint(), GRID_START_DEG
+    while True:
+        near = (a.withColumn("_di", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
+                .withColumn("_dj", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
+                .withColumn("_ci", F.floor(F.col("_a_lat") / cell) + F.col("_di"))
+                .withColumn("_cj", F.floor(F.col("_a_lng_s") / cell) + F.col("_dj")))
+        keyed = pending.withColumn("_ci", F.floor(F.col("_lat") / cell)) \
+            .withColumn("_cj", F.floor(F.col("_lng") / cell))
+        dist = haversine_km("_lat", "_lng", "_a_lat", "_a_lng")
+        cand = keyed.join(near, ["_ci", "_cj"]).groupBy("_lat", "_lng").agg(
+            F.min(F.struct(dist.alias("d"), F.col("anchor_id"), F.col("stadium"))).alias("_best"))
+        done = cand.where(F.col("_best.d") < _edge_bound_km(F.col("_lat"), F.col("_lng"), cell))
+        settled.append(done)
+        if cell >= 256:
+            break
+        pending = pending.join(done.select("_lat", "_lng"), ["_lat", "_lng"], "left_anti") \
+            .checkpoint()
+        if pending.isEmpty():
+            break
+        cell *= 4
+    found = settled[0]
+    for more in settled[1:]:
+        found = found.unionByName(more)
+    tagged = points.withColumn("_lat", p_lat).withColumn("_lng", p_lng)
+    out = tagged.join(found, ["_lat", "_lng"], "left")
+    return (out.withColumn("anchor_id", F.col("_best.anchor_id"))
+            .withColumn("stadium", F.col("_best.stadium"))
+            .withColumn("distance_km", F.col("_best.d"))
+            .drop("_best", "_lat", "_lng"))

@@ -390,3 +390,21 @@ def test_small_table_helpers(spark):
     nested = spark.createDataFrame([(["a", "b"], {"k": 1}, None)],
                                    "l array<string>, m map<string,int>, n array<int>")
     assert tuple(relational.stringify_nested(nested).first()) == ('["a","b"]', '{"k":1}', None)
+
+
+def test_grid_nearest_equals_inline_search(spark, monkeypatch):
+    rng = np.random.default_rng(21)
+    anchors = [(i, f"S{i}", float(rng.uniform(-60, 60)), float(rng.uniform(-179, 179)))
+               for i in range(40)] + [(40, "S40", 10.0, 179.9), (41, "S41", 10.0, 179.9)]
+    pts = [(f"p{i}", float(rng.uniform(-85, 85)), float(rng.uniform(-180, 180)))
+           for i in range(400)] + [("wrap", 10.0, -179.95), ("none", None, 3.0),
+                                   ("dup", 1.0, 1.0), ("dup", 1.0, 1.0)]
+    a = spark.createDataFrame(anchors, "anchor_id long, name string, lat double, lng double")
+    p = spark.createDataFrame(pts, "id string, latitude double, longitude double")
+    inline = sorted((r["id"], r["anchor_id"], round(r["distance_km"] or -1, 6))
+                    for r in spatial.nearest_anchor(p, a).collect())
+    monkeypatch.setattr(spatial, "MAX_INLINE_ANCHORS", 5)
+    grid = sorted((r["id"], r["anchor_id"], round(r["distance_km"] or -1, 6))
+                  for r in spatial.nearest_anchor(p, a).collect())
+    assert grid == inline
+    assert ("wrap", 40, round(inline[[x[0] for x in inline].index("wrap")][2], 6)) in grid

@@ -149,6 +149,11 @@ def trim_whitespace(text) -> Column:
     return F.regexp_replace(col(text), r"^\s+|\s+$", "")
 
 
+def normalize_key(text) -> Column:
+    """A matching key: surrounding white space removed and lower-cased."""
+    return F.lower(trim_whitespace(text))
+
+
 def title_case(text) -> Column:
     """Upper-case each letter that starts the text or follows a non-letter,
     lower-case the rest: ``d.c. athletic`` gives ``D.C. Athletic``."""

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.columns import (NO_DATA, epoch_ms_to_timestamp,
                                          mentions_keyword, nan_to_null)
-from pitchside.operators.spatial import inline_anchors, nearest_anchor, within_range
+from pitchside.operators.spatial import (in_any_circle, inline_anchors, nearest_anchor,
+                                         within_radius, within_range)
 from pitchside.schemas import FACT_COLUMNS
 
 # Food keywords matched, case-sensitively, as substrings of a place's
@@ -46,14 +47,27 @@ def clean_places(raw_places: DataFrame) -> DataFrame:
 
 
 def curated_places(raw_places: DataFrame, anchors: DataFrame,
-                   keywords=FOOD_KEYWORDS, km: float = 10.0) -> DataFrame:
-    """Food places inside some stadium's ±km box, without repeated rows,
-    each tagged with its nearest stadium (``anchor_id``, ``stadium``,
-    ``distance_km``)."""
+                   keywords=FOOD_KEYWORDS, km: float = 10.0, shape: str = "box",
+                   ignore_case: bool = False) -> DataFrame:
+    """Food places near some stadium, without repeated rows, each tagged with
+    its nearest stadium (``anchor_id``, ``stadium``, ``distance_km``).
+
+    ``shape="box"`` keeps places in a stadium's ±km box (its corners are
+    about 1.4·km away); ``shape="circle"`` keeps places within a true km
+    radius, the area the web-service search covers.
+    """
+    if shape not in ("box", "circle"):
+        raise ValueError(f"unknown shape {shape!r}")
     table = inline_anchors(anchors)
-    places = filter_by_keywords(clean_places(raw_places), "category", keywords)
-    places = within_range(places, anchors, km, table=table).dropDuplicates()
-    return nearest_anchor(places, anchors, table=table)
+    places = filter_by_keywords(clean_places(raw_places), "category", keywords, ignore_case)
+    if shape == "box":
+        places = within_range(places, anchors, km, table=table)
+    elif table is not None:
+        places = places.where(in_any_circle(table, "latitude", "longitude", km))
+    else:
+        places = within_radius(places, anchors, km).drop(
+            "anchor_id", "stadium", "distance_km").dropDuplicates()
+    return nearest_anchor(places.dropDuplicates(), anchors, table=table)
 
 
 def state_from_path(path) -> F.Column:

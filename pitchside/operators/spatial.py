@@ -61,6 +61,13 @@ def in_any_box(table: Column, lat: str, lng: str, km: float) -> Column:
                       F.lit(False))
 
 
+def in_any_circle(table: Column, lat: str, lng: str, km: float) -> Column:
+    """True when the point lies within ``km`` (haversine) of some inlined anchor."""
+    p_lat, p_lng = _point(lat, lng)
+    return F.coalesce(F.exists(table, lambda a: haversine_km(p_lat, p_lng, a["lat"], a["lng"])
+                               <= km), F.lit(False))
+
+
 def within_range(points: DataFrame, anchors: DataFrame, km: float = 10.0,
                  lat: str = "latitude", lng: str = "longitude",
                  table: Column | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchside import schemas
-from pitchside.functions.columns import is_valid_rating, title_case, trim_whitespace, try_double
+from pitchside.functions.columns import is_valid_rating, normalize_key, title_case, try_double
 from pitchside.operators.relational import keep_first, surrogate_key, top_k
 from pitchside.plans.common import facts_of, table
 from pitchside.session import run_folder
@@ -48,7 +48,7 @@ def build_stadium_dimension(delivery: DataFrame) -> DataFrame:
     kept (null teams form one group), lines without a city are dropped, the
     rest are numbered 1..n and the team is title-cased.
     """
-    keyed = delivery.withColumn("team", F.lower(trim_whitespace("team")))
+    keyed = delivery.withColumn("team", normalize_key("team"))
     first = keep_first(keyed, ["team"], ["line_no"]).where(F.col("city").isNotNull())
     numbered = surrogate_key(first, ["line_no"], "stadium_id")
     return numbered.select(

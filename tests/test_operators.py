@@ -408,3 +408,20 @@ def test_grid_nearest_equals_inline_search(spark, monkeypatch):
                   for r in spatial.nearest_anchor(p, a).collect())
     assert grid == inline
     assert ("wrap", 40, round(inline[[x[0] for x in inline].index("wrap")][2], 6)) in grid
+
+
+def test_curated_places_shapes_and_case(spark):
+    from pitchside.operators.curation import curated_places
+
+    places = spark.createDataFrame(
+        [("a", "A", None, 0.09, 0.09, ["Pizza restaurant"], 4.0, 10, "u"),
+         ("b", "B", None, 0.05, 0.0, ["Pizza restaurant"], 4.0, 10, "u"),
+         ("c", "C", None, 0.0, 0.01, ["Coffee Shop"], 4.0, 10, "u"),
+         ("c", "C", None, 0.0, 0.01, ["Coffee Shop"], 4.0, 10, "u")],
+        "gmap_id string, name string, address string, latitude double, longitude double, "
+        "category array<string>, avg_rating double, num_of_reviews long, url string")
+    one = _anchors(spark).where("anchor_id = 0")
+    assert sorted(r[0] for r in curated_places(places, one).collect()) == ["a", "b"]
+    assert sorted(r[0] for r in curated_places(places, one, shape="circle").collect()) == ["b"]
+    assert sorted(r[0] for r in curated_places(places, one, ignore_case=True).collect()) == [
+        "a", "b", "c"]

@@ -33,11 +33,29 @@ def top_k(df: DataFrame, order_by: Sequence[str], k: int,
             .withColumn("rank", F.col("rank").cast("int")))
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
-    """Keep the first row of each key group by an explicit order (nulls form one group)."""
-    orders = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    w = Window.partitionBy(*keys).orderBy(*orders)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+def keep_first(df: DataFrame, keys: Sequence[str],
+               order_by: Sequence[str | tuple[str, str]]) -> DataFrame:
+    """Keep the first row of each key group by an explicit ascending order
+    (null keys form one group).
+
+    ``order_by`` lists columns, each either a name (nulls first) or a
+    ``(name, "nulls_last")`` pair. The first row is found with a grouped
+    ``min`` over a struct of the order columns and the row, so every task
+    reduces its share of a group before the shuffle and a hot key never
+    reaches one task whole; rows tied on the order columns are told apart by
+    their remaining values, so the choice is deterministic.
+    """
+    parts = []
+    for i, o in enumerate(order_by):
+        name, nulls = (o, "nulls_first") if isinstance(o, str) else o
+        if nulls == "nulls_last":
+            parts.append(F.col(name).isNull().alias(f"_o{i}_null"))
+        parts.append(F.col(name).alias(f"_o{i}"))
+    rest = [c for c in df.columns if c not in keys]
+    best = F.min(F.struct(*parts, F.struct(*[F.col(c) for c in rest]).alias("_row")))
+    picked = df.groupBy(*keys).agg(best.alias("_best"))
+    return picked.select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in rest]) \
+        .select(*df.columns)
 
 
 def surrogate_key(df: DataFrame, order_by: Sequence[str], name: str = "id") -> DataFrame:
@@ -114,7 +132,7 @@ def merge_history(old: DataFrame | None, new: DataFrame) -> DataFrame:
 
 
 def upsert_history(old: DataFrame, new: DataFrame, keys: Sequence[str],
-                   order_by: Sequence[Column | str]) -> DataFrame:
+                   order_by: Sequence[str | tuple[str, str]]) -> DataFrame:
     """Keep every distinct stored row and add, for each key not yet stored,
     the first new row by ``order_by``. A key already stored is never readmitted."""
     old_d = old.dropDuplicates()

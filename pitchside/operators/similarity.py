@@ -21,10 +21,9 @@ ship_by_value(__name__)
 
 
 
-def candidate_order() -> list[Column]:
+def candidate_order() -> list:
     """Lowest gmap_id first; among rows of one gmap_id, smallest rating, count and url."""
-    return [F.col("gmap_id").asc_nulls_last(), F.col("avg_rating").asc_nulls_first(),
-            F.col("num_of_reviews").asc_nulls_first(), F.col("url").asc_nulls_first()]
+    return [("gmap_id", "nulls_last"), "avg_rating", "num_of_reviews", "url"]
 
 
 def candidates(places: DataFrame) -> DataFrame:

@@ -33,6 +33,17 @@ def top_k(df: DataFrame, order_by: Sequence[str], k: int,
             .withColumn("rank", F.col("rank").cast("int")))
 
 
+def rank_rows(df: DataFrame, order_by: Sequence[str], ascending: Sequence[bool] | None = None,
+              tie_breaks: Sequence[str] = (), per: Sequence[str] = ()) -> DataFrame:
+    """Every row with its 1-based ``rank`` by ``order_by`` then ``tie_breaks``.
+
+    Meant for aggregated rows (one per team, place or label), whose number
+    does not grow with the raw data."""
+    orders = _orders(order_by, ascending) + [F.col(c).asc_nulls_last() for c in tie_breaks]
+    w = (Window.partitionBy(*per) if per else Window.partitionBy()).orderBy(*orders)
+    return df.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
 def keep_first(df: DataFrame, keys: Sequence[str],
                order_by: Sequence[str | tuple[str, str]]) -> DataFrame:
     """Keep the first row of each key group by an explicit ascending order

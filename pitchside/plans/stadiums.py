@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from pitchside import schemas
 from pitchside.functions.columns import is_valid_rating, normalize_key, title_case, try_double
-from pitchside.operators.relational import keep_first, surrogate_key, top_k
+from pitchside.operators.relational import keep_first, rank_rows, surrogate_key, top_k
 from pitchside.plans.common import facts_of, table
 from pitchside.session import run_folder
 from pitchside.sources.attendance import extract_attendance as extract_records
@@ -113,7 +113,7 @@ def attendance_by_team(spark: SparkSession, base_dir: str) -> DataFrame:
     a = attendance_of(spark, base_dir).where(F.col("team").isNotNull())
     per_team = a.groupBy("team").agg(
         F.coalesce(F.sum("total_spectators"), F.lit(0)).cast("bigint").alias("spectators"))
-    ranked = top_k(per_team, ["spectators"], 1 << 30, ascending=[False], tie_breaks=["team"])
+    ranked = rank_rows(per_team, ["spectators"], ascending=[False], tie_breaks=["team"])
     return ranked.select("rank", "team", "spectators")
 
 

@@ -23,6 +23,8 @@ from pitchside.sources import api
 from pitchside.sources.files import read_csv
 
 WEEK = "snapshot_week"
+# Curated place ids broadcast to a stream when there are at most this many.
+MAX_LOOKUP_BROADCAST = 5_000_000
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -55,11 +57,26 @@ def review_shard_stream(spark: SparkSession, landing: str, max_files: int | None
     return reader.json(landing).withColumn("shard", F.col("_metadata.file_path"))
 
 
+def place_lookup(places: DataFrame) -> DataFrame:
+    """The curated place ids as a fixed lookup for a stream.
+
+    A stream re-plans its static side every micro-batch, so the ids are
+    computed once and checkpointed; they are broadcast only when their count
+    is within ``MAX_LOOKUP_BROADCAST`` (adaptive execution, which would
+    decide at runtime, is off in streaming queries).
+    """
+    from pitchside.operators.knn import checkpointed
+
+    ids = checkpointed(places.select("gmap_id").distinct())
+    small = ids.limit(MAX_LOOKUP_BROADCAST + 1).count() <= MAX_LOOKUP_BROADCAST
+    return F.broadcast(ids) if small else ids
+
+
 def stream_curated_reviews(spark: SparkSession, landing: str, places: DataFrame,
                            target: str, checkpoint: str, max_files: int | None = None) -> None:
     """Keep, date and append the reviews of curated places as shards land,
     as JSON lines partitioned by state. The places are a fixed lookup."""
-    kept = curated_reviews(review_shard_stream(spark, landing, max_files), places)
+    kept = curated_reviews(review_shard_stream(spark, landing, max_files), place_lookup(places))
     writer = (kept.writeStream.format("json").outputMode("append")
               .option("ignoreNullFields", "false").partitionBy("state")
               .option("path", target))
@@ -78,8 +95,8 @@ def stream_monthly_review_counts(spark: SparkSession, landing: str, places: Data
     land. There is no watermark: a late review of any age still counts. The
     aggregate state (one row per state and month) lives in the checkpoint;
     each batch rewrites the counts table from it."""
-    kept = curated_reviews(review_shard_stream(spark, landing, max_files), places) \
-        .where(F.col("review_date").isNotNull())
+    kept = curated_reviews(review_shard_stream(spark, landing, max_files),
+                           place_lookup(places)).where(F.col("review_date").isNotNull())
     valid = F.col("rating").between(1, 5)
     counts = kept.groupBy("state", month_start("review_date").alias("month")).agg(
         F.count(F.lit(1)).alias("reviews"), F.count_if(valid).alias("rated"),

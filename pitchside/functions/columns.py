@@ -145,8 +145,9 @@ def try_double(text) -> Column:
 
 
 def trim_whitespace(text) -> Column:
-    """Strip leading and trailing white space of any kind (spaces, tabs, new lines)."""
-    return F.regexp_replace(col(text), r"^\s+|\s+$", "")
+    """Strip leading and trailing white space of any kind (spaces, tabs, new
+    lines, and Unicode spaces such as the no-break space)."""
+    return F.regexp_replace(col(text), r"(?U)^\s+|\s+$", "")
 
 
 def normalize_key(text) -> Column:

@@ -183,7 +183,7 @@ FROM {_prev_join()}
 TEXT_REVIEW_WATERFALL_SQL = sql_with(
     {**_REVIEW_CTES, "m": """
 SELECT CAST(date_trunc('month', review_date) AS DATE) AS month,
-       count(*) FILTER (WHERE text IS NOT NULL AND trim(regexp_replace(text, '\\s', '', 'g')) <> ''
+       count(*) FILTER (WHERE text IS NOT NULL AND trim(regexp_replace(text, '[\\s\\pZ]', '', 'g')) <> ''
                         AND text <> 'SinDato') AS with_text
 FROM curated_reviews WHERE review_date IS NOT NULL GROUP BY ALL
 """},

@@ -229,7 +229,7 @@ FROM curated_reviews WHERE rating BETWEEN 1 AND 5 AND review_date IS NOT NULL GR
 
 REVIEWS_BY_YEAR_SQL = sql_with(_PR, """
 SELECT CAST(year(review_date) AS INTEGER) AS year, count(*) AS reviews,
-       count(*) FILTER (WHERE text IS NOT NULL AND regexp_replace(text, '\\s', '', 'g') <> '')
+       count(*) FILTER (WHERE text IS NOT NULL AND regexp_replace(text, '[\\s\\pZ]', '', 'g') <> '')
          AS with_text
 FROM curated_reviews WHERE review_date IS NOT NULL GROUP BY ALL
 """)

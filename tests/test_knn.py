@@ -16,10 +16,10 @@ def _vectors(spark, n, width, seed):
     rows = []
     for i in range(n):
         idx = sorted(rng.choice(width, size=int(rng.integers(0, 5)), replace=False).tolist())
-        # Some rows repeat another row's vector, so distance ties occur.
-        if i % 10 == 9:
-            idx = rows[i - 1][2]
         pairs = [(int(j), float(round(rng.normal(), 2))) for j in idx]
+        # Some rows repeat an earlier row's vector exactly, so distance ties occur.
+        if i % 4 == 3:
+            pairs, idx = rows[i - 1 - i % 3][1], rows[i - 1 - i % 3][2]
         rows.append((i, pairs, idx))
     df = spark.createDataFrame([(i, [{"i": j, "v": v} for j, v in p]) for i, p, _ in rows],
                                "row_id long, features array<struct<i:int,v:double>>")
@@ -43,8 +43,7 @@ def test_blocked_knn_equals_brute_force(spark):
         order = sorted(range(len(x)), key=lambda j: (round(d[j], 9), j))[:3]
         mine = sorted(by_query[i])
         assert [m[2] for m in mine] == pytest.approx([d[j] for j in order], abs=1e-9)
-        assert {m[1] for m in mine} <= set(j for j in range(len(x))
-                                           if d[j] <= d[order[-1]] + 1e-9)
+        assert [m[1] for m in mine] == order
 
 
 def test_knn_vote_splits_go_to_class_zero(spark):

@@ -251,3 +251,37 @@ LEFT JOIN (
   GROUP BY ALL) h
 ON h.snapshot_week = pg.snapshot_week AND h.stadium = pg.stadium
 """)
+
+
+def api_rating_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per place and week with details: its rating and review total beside
+    those of its previous week with details, and the change. Shown reviews
+    repeat week after week while these drift, which is why a whole-row
+    history admits a review again."""
+    from pyspark.sql import Window
+
+    details = api.weekly_details(table(spark, base_dir, "detail_responses"))
+    found = details.where(F.col("result").isNotNull()).select(
+        "place_id", "snapshot_week", F.col("result.rating").alias("rating"),
+        F.col("result.user_ratings_total").alias("user_ratings_total"))
+    w = Window.partitionBy("place_id").orderBy("snapshot_week")
+    return found.select(
+        "place_id", "snapshot_week", "rating", "user_ratings_total",
+        F.lag("snapshot_week").over(w).alias("previous_week"),
+        (F.col("rating") - F.lag("rating").over(w)).alias("rating_change"),
+        (F.col("user_ratings_total") - F.lag("user_ratings_total").over(w))
+        .alias("reviews_added"))
+
+
+API_RATING_DRIFT_SQL = f"""
+WITH d AS ({_PARSED_SQL['d']}), f AS (
+  SELECT place_id, snapshot_week, b.result.rating AS rating,
+         b.result.user_ratings_total AS user_ratings_total
+  FROM d WHERE b.result IS NOT NULL
+)
+SELECT place_id, snapshot_week, rating, user_ratings_total,
+       lag(snapshot_week) OVER w AS previous_week,
+       rating - lag(rating) OVER w AS rating_change,
+       user_ratings_total - lag(user_ratings_total) OVER w AS reviews_added
+FROM f WINDOW w AS (PARTITION BY place_id ORDER BY snapshot_week)
+"""

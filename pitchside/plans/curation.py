@@ -185,11 +185,16 @@ def curate_places(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_parquet_table(spark, out, schemas.CURATED_PLACE)
 
 
+# Files per state folder when curated reviews are written.
+STATE_FILES = 8
+
+
 def curate_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep and date the reviews of curated places; write them as JSON lines
     partitioned by state (null fields kept) and return what was written."""
     out = run_folder(spark, "curated_reviews")
-    write_jsonl(reviews_of(spark, base_dir), out, partition_by=["state"])
+    write_jsonl(reviews_of(spark, base_dir), out, partition_by=["state"],
+                files_per_value=STATE_FILES)
     back = spark.read.schema(schemas.CURATED_REVIEW).json(out)
     return back.select(*[f.name for f in schemas.CURATED_REVIEW.fields])
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pitchside.functions.columns import (KM_PER_DEGREE, haversine_km, in_box,
                                          nan_to_null)
 
-MAX_INLINE_ANCHORS = 5_000
+MAX_INLINE_ANCHORS = 1_000
 
 
 def inline_anchors(anchors: DataFrame) -> Column | None:

@@ -66,13 +66,13 @@ def test_scaler_uses_population_deviation(spark):
 def test_tfidf_vocabulary_by_hand(spark):
     docs = ["Tacos tacos, great!", "great beer", None, "a b tacos"]
     df = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "id long, t string")
-    vocab = {r["term"]: r for r in text.fit_tfidf(df, "id", "t", 2).collect()}
+    vocab = {r["term"]: r for r in text.fit_tfidf(df, "t", 2).collect()}
     assert set(vocab) == {"tacos", "great"}
     assert vocab["tacos"]["total_count"] == 3 and vocab["tacos"]["doc_count"] == 2
     assert vocab["great"]["position"] == 0 and vocab["tacos"]["position"] == 1
     assert vocab["tacos"]["idf"] == pytest.approx(math.log(5 / 3) + 1)
     weights = {r["id"]: r["tfidf"] for r in
-               text.transform_tfidf(df, "id", "t", text.fit_tfidf(df, "id", "t", 2)).collect()}
+               text.transform_tfidf(df, "id", "t", text.fit_tfidf(df, "t", 2)).collect()}
     assert weights[2] == []
     norm = math.sqrt(sum(p["v"] ** 2 for p in weights[0]))
     assert norm == pytest.approx(1.0)

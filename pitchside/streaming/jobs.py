@@ -12,6 +12,7 @@ stream. Sinks are exactly-once across restarts:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,10 +43,13 @@ def _overwrite_weeks(df: DataFrame, path: str) -> None:
 
 
 def _table_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before its first write."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error.getCondition() or "") or "does not exist" in str(error):
+            return None
+        raise
 
 
 def review_shard_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm import decontamination, mixing, sharding
+from pitchside.llm import decontamination, line_dedup, mixing, sharding, similarity_join
 from pitchside.llm.tables import table, text_key, written
 
 
@@ -28,3 +28,16 @@ def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     found = written(decontamination.find_items(docs, table(spark, base_dir, "benchmark")), "found_items")
     return (docs.select("doc_id", text_key(F.col("text")).alias("doc_key")).join(found, "doc_key")
             .select("doc_id", "item_id", "item_shingles", "containment"))
+
+
+def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Line counts of every document and the digest of what is left of its text."""
+    docs = table(spark, base_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    kept = line_dedup.dedup_lines(docs.withColumn("n_lines", F.size(F.split("text", "\n")).cast("long")))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The component of near copies that each document belongs to."""
+    return similarity_join.similar_groups(table(spark, base_dir, "documents")).select(
+        F.col("doc").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))

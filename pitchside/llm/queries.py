@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm import decontamination, line_dedup, mixing, sharding, similarity_join
+from pitchside.llm import decontamination, line_dedup, mixing, sharding, similarity_join, toxicity, vector_search, warc
 from pitchside.llm.tables import table, text_key, written
 
 
@@ -41,3 +41,25 @@ def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The component of near copies that each document belongs to."""
     return similarity_join.similar_groups(table(spark, base_dir, "documents")).select(
         F.col("doc").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all vectors."""
+    found = vector_search.top_products(table(spark, base_dir, "embeddings"), "vec_id % 100 = 0", k=10)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page written to WARC archives and read back through the capture index."""
+    folder, index = warc.write_archives(table(spark, base_dir, "pages"))
+    return warc.resolve_revisits(warc.read_captures(folder, index)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, from a model that saw four fifths of the labels."""
+    docs, fold = table(spark, base_dir, "documents"), toxicity.split_of("doc_id")
+    model = toxicity.fit_toxicity(docs, table(spark, base_dir, "labels").where(fold != 0))
+    return model.score(docs.select("doc_id", "text"), name="score").select(
+        "doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))

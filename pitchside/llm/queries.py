@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm import decontamination, line_dedup, mixing, sharding, similarity_join, toxicity, vector_search, warc
+from pitchside.llm import decontamination, line_dedup, main_text, mixing, passages, sharding, similarity_join, toxicity, vector_search, warc
 from pitchside.llm.tables import table, text_key, written
 
 
@@ -63,3 +63,15 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.score(docs.select("doc_id", "text"), name="score").select(
         "doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def article_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(table(spark, base_dir, "pages")).select(
+        F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of about fifty words and more that a document shares with another one."""
+    found = passages.shared_passages(table(spark, base_dir, "documents"))
+    return found.withColumnRenamed("doc", "doc_id").withColumnRenamed("other", "other_doc_id")

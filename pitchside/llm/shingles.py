@@ -56,8 +56,8 @@ def _word_hashes(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.nd
     return _mixed(hashes), np.searchsorted(first, edges)
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text in order; null counts as empty."""
+def shingle_sequences(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Each text's shingle hashes in the order of its words; null counts as empty."""
     texts = texts.cast(pa.large_binary())
     at = 0
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -77,10 +77,15 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         rolled = _mixed(rolled)
         for low, high in zip(before[:-1], before[1:]):
             if high - low >= WORDS:
-                yield np.unique(rolled[low:high - WORDS + 1])
+                yield rolled[low:high - WORDS + 1]
             elif high > low:
                 whole = (words[low:high] * _PLACE[:high - low]).sum(dtype=np.uint64) + np.uint64(high - low)
                 yield _mixed(np.array([whole], dtype=np.uint64))
             else:
                 yield np.empty(0, dtype=np.uint64)
         at = until
+
+
+def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Each text's distinct shingle hashes in ascending order."""
+    return map(np.unique, shingle_sequences(texts))

@@ -7,9 +7,26 @@ documents it keeps, in the same columns; the last one adds the shard.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitchside.llm import decontamination, mixing, sharding
-from pitchside.llm.tables import table, written
+from pitchside.llm import decontamination, mixing, sharding, similarity_join, toxicity
+from pitchside.llm.tables import free_name, table, written
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Documents that are more likely clean than toxic.
+
+    A fifth of the labels stays unseen, so the rejections can be measured.
+    """
+    labels = table(spark, base_dir, "labels").where(toxicity.split_of("doc_id") != 0)
+    score = free_name(docs, "toxicity")
+    model = toxicity.fit_toxicity(table(spark, base_dir, "documents"), labels)
+    return model.score(docs, name=score).where(F.col(score) < 0.5).select(*docs.columns)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """One document of each group of near copies."""
+    return similarity_join.drop_similar(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -28,6 +45,8 @@ def shard(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
+    ("near copies", drop_near_copies),
     ("benchmark decontamination", drop_benchmark_leaks),
     ("source mixing", mix),
     ("sharding", shard),

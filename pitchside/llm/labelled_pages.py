@@ -46,6 +46,9 @@ def _other(draw: random.Random, kinds: tuple[str, ...]) -> str:
         body = _words(draw, 3, 40, ".")
     else:
         body = "".join(f"<p>{_words(draw, 3, 60, '.')}</p>" for _ in range(draw.randint(1, 4)))
+    if draw.random() < 0.3:
+        level = draw.randint(1, 4)
+        body = f"<h{level}>{_words(draw, 1, 5)}</h{level}>{body}"
     return _wrap(draw.choice(kinds), body, 0)
 
 
@@ -54,16 +57,19 @@ def _article(draw: random.Random) -> str:
     for _ in range(draw.randint(1, 10)):
         kind = draw.random()
         if kind < 0.75:
-            parts.append(f"<p>{_words(draw, 1, 90, '.')}</p>")
+            link = f' <a href="/">{_words(draw, 1, 6)}</a>' if draw.random() < 0.3 else ""
+            parts.append(f"<p>{_words(draw, 1, draw.choice((8, 90)))}{link}{draw.choice(('.', '.', ''))}</p>")
         elif kind < 0.85:
             parts.append(f"<h2>{_words(draw, 1, 8)}</h2>")
         elif kind < 0.92:
             parts.append("<ul>" + "".join(f"<li>{_words(draw, 2, 20)}</li>" for _ in range(3)) + "</ul>")
         else:
             parts.append(_wrap(draw.choice(("blockquote", "pre", "figcaption", "div")), _words(draw, 3, 40, ".")))
-        if draw.random() < 0.08:
+        if draw.random() < 0.2:
             parts.append(_other(draw, draw.choice((ADVERT, SHARE, SIDE, NOTICE, FORM))))
-    if draw.random() < 0.15:
+    if parts[0].startswith("<h1>") and draw.random() < 0.1:
+        parts[0] = f"<header>{parts[0]}</header>"
+    if draw.random() < 0.3:
         parts.append(_other(draw, COMMENTS))
     return _wrap(draw.choice(ARTICLE), "".join(parts), 1)
 
@@ -76,7 +82,7 @@ def labelled_pages(pages: int = 400, seed: int = 0) -> list[str]:
         after = [_other(draw, draw.choice((PAGE_EDGE, COMMENTS, SIDE, ADVERT, SHARE, MENU, NOTICE, FORM)))
                  for _ in range(draw.randint(0, 5))]
         body = "".join([*before, _article(draw), *after])
-        if draw.random() < 0.4:
-            body = _wrap(draw.choice(("div", "div.container", "div.wrapper", "div.page")), body)
+        if draw.random() < 0.5:
+            body = _wrap(draw.choice(("div", "div.container", "div.wrapper", "div.page", "main", "div.main", "div.content")), body)
         found.append(f"<html><body>{body}</body></html>")
     return found

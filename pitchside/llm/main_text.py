@@ -20,10 +20,16 @@ from pitchside.llm.html_blocks import Block, leaf_blocks
 from pitchside.llm.labelled_pages import labelled_pages
 
 
+# Tags that shape text inside a section of the page rather than make one.
+TEXT_TAGS = frozenset("p li ul ol dl dt dd h1 h2 h3 h4 h5 h6 table tbody tr td th blockquote pre figure figcaption".split())
+
+
 @lru_cache(maxsize=4096)
 def _path_features(path: tuple) -> frozenset[str]:
+    """Tags and names of all ancestors, and once more those of the innermost section."""
+    section = next(((tag, names) for tag, names in reversed(path) if tag not in TEXT_TAGS and (names or tag != "div")), ("", ()))
     return frozenset([f"tag {tag}" for tag, _ in path] + [f"name {n}" for _, names in path for n in names]
-                     + [f"in {tag}" for tag, _ in path[-1:]])
+                     + [f"section {n}" for n in (section[0], *section[1])])
 
 
 def _text_features(block: Block) -> list[str]:
@@ -58,7 +64,7 @@ class ChainModel:
         return path[::-1]
 
 
-def train_chain(pages: Iterable[str], steps: int = 120, rate: float = 0.3, penalty: float = 1e-3) -> ChainModel:
+def train_chain(pages: Iterable[str], steps: int = 250, rate: float = 0.3, penalty: float = 1e-3) -> ChainModel:
     """Fit on pages whose elements carry ``data-main``; unlabelled blocks count as other text.
 
     All pages run through the forward and backward passes together, one position at a time.

@@ -72,8 +72,8 @@ def curated_places(raw_places: DataFrame, anchors: DataFrame,
 
 def state_from_path(path) -> F.Column:
     """The state folder of a review shard path: ``review-New_York/7.json``
-    gives ``New York``; a path without such a folder gives null."""
-    folder = F.regexp_extract(path, r"review-([^/]+)/", 1)
+    gives ``New York``; the last such folder counts, and a path without one gives null."""
+    folder = F.regexp_extract(path, r"^.*review-([^/]+)/", 1)
     return F.when(folder != "", F.regexp_replace(folder, "_", " "))
 
 

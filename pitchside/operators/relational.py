@@ -72,24 +72,26 @@ def keep_first(df: DataFrame, keys: Sequence[str],
 def surrogate_key(df: DataFrame, order_by: Sequence[str], name: str = "id") -> DataFrame:
     """Number rows 1..n in ``order_by`` order without gathering them in one task.
 
-    Rows are range-partitioned on the order, numbered within each partition,
-    and shifted by the row counts of the partitions before them (a small
-    per-partition count table).
+    Rows are range-partitioned on the order and checkpointed with their place in
+    it. Each partition's rows are then shifted by the counts of the partitions
+    before it. The checkpoint matters: partition numbers that are computed twice
+    may differ, and rows would be lost in the join.
     """
-    ordered = df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in order_by]) \
-        .sortWithinPartitions(*order_by)
-    with_pid = ordered.withColumn("_pid", F.spark_partition_id()) \
-        .withColumn("_mid", F.monotonically_increasing_id())
-    local = with_pid.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy("_mid")))
-    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(
-            Window.partitionBy().orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)))
-    return (local.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_pid", "_mid", "_local", "_offset"))
+    from pitchside.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    placed = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+              # The upper bits of the id are the partition, the lower 33 the row in it.
+              .withColumn("_pid", F.shiftright("_mid", 33)))
+    counts = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    row = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    return (placed.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, (F.col("_offset") + row + 1).cast("bigint"))
+            .drop("_pid", "_mid", "_offset"))
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

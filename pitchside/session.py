@@ -3,8 +3,8 @@
 Jobs that write tables or files put them under a shared folder that every
 executor can reach. On a cluster that folder is the one named by
 ``spark.checkpoint.dir``; the same folder holds the lineage checkpoints.
-When a session has no such setting (a laptop, a unit test), one is created
-once per process and registered as the checkpoint folder.
+When a local session has no such setting (a laptop, a unit test), one is
+created once per process and registered as the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -53,8 +53,8 @@ def build_session(master: str | None = None, app_name: str = "pitchside",
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none, a folder is made once per process and set
-    as the checkpoint folder, which is only suitable for single-machine runs.
+    When the session names none, a local master gets a folder made once per
+    process; on a cluster that is an error, since executors couldn't see it.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -63,6 +63,8 @@ def shared_root(spark: SparkSession) -> str:
     if current:
         # getCheckpointDir returns <root>/<application uuid>; keep the root.
         return os.path.dirname(current.rstrip("/"))
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
     if "root" not in _LOCAL_FALLBACK:
         _LOCAL_FALLBACK["root"] = tempfile.mkdtemp(prefix="pitchside-")
         spark.sparkContext.setCheckpointDir(_LOCAL_FALLBACK["root"])

@@ -6,8 +6,10 @@ has landed since the last run and stops, which is how a scheduled job uses a
 stream. Sinks are exactly-once across restarts:
 
 * the file sink commits through its own metadata log;
-* ``foreachBatch`` sinks overwrite only the partitions (weeks) of the batch
-  they write, so a batch replayed after a failure rewrites the same data.
+* ``foreachBatch`` sinks rebuild the weeks that a batch touches from everything
+  landed for them. How a week is split into files, and whether its details land
+  before or after its search pages, makes no difference, and a batch replayed
+  after a failure rewrites the same data.
 """
 
 from __future__ import annotations
@@ -20,12 +22,11 @@ from pyspark.sql import types as T
 from pitchside import schemas
 from pitchside.functions.columns import month_start
 from pitchside.operators.curation import curated_reviews
+from pitchside.session import run_folder
 from pitchside.sources import api
 from pitchside.sources.files import read_csv
 
 WEEK = "snapshot_week"
-# Curated place ids broadcast to a stream when there are at most this many.
-MAX_LOOKUP_BROADCAST = 5_000_000
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -64,16 +65,15 @@ def review_shard_stream(spark: SparkSession, landing: str, max_files: int | None
 def place_lookup(places: DataFrame) -> DataFrame:
     """The curated place ids as a fixed lookup for a stream.
 
-    A stream re-plans its static side every micro-batch, so the ids are
-    computed once and checkpointed; they are broadcast only when their count
-    is within ``MAX_LOOKUP_BROADCAST`` (adaptive execution, which would
-    decide at runtime, is off in streaming queries).
+    A stream plans its static side anew for every micro-batch, so the ids are
+    written once. Adaptive execution is off in streams; the written table's size
+    decides whether they are broadcast.
     """
-    from pitchside.operators.knn import checkpointed
-
-    ids = checkpointed(places.select("gmap_id").distinct())
-    small = ids.limit(MAX_LOOKUP_BROADCAST + 1).count() <= MAX_LOOKUP_BROADCAST
-    return F.broadcast(ids) if small else ids
+    spark = places.sparkSession
+    path = run_folder(spark, "place_lookup")
+    ids = places.select("gmap_id").distinct()
+    ids.write.parquet(path)
+    return spark.read.schema(ids.schema).parquet(path)
 
 
 def stream_curated_reviews(spark: SparkSession, landing: str, places: DataFrame,
@@ -112,31 +112,54 @@ def stream_monthly_review_counts(spark: SparkSession, landing: str, places: Data
     _run(counts.writeStream.outputMode("complete").foreachBatch(replace), checkpoint)
 
 
-def response_stream(spark: SparkSession, search_landing: str,
-                    max_files: int | None = 1) -> DataFrame:
-    """Landed search responses as a stream; each file should hold whole weeks."""
-    reader = spark.readStream.schema(schemas.SEARCH_RESPONSES)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.option("recursiveFileLookup", "true").parquet(search_landing)
+def _landed(spark: SparkSession, landing: str, schema) -> DataFrame:
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
 
 
-def _batch_snapshot(spark: SparkSession, batch: DataFrame, details_landing: str) -> DataFrame:
-    details = (spark.read.schema(schemas.DETAIL_RESPONSES)
-               .option("recursiveFileLookup", "true").parquet(details_landing))
-    return api.review_snapshot(batch, details)
+def touched_weeks(spark: SparkSession, search_landing: str, details_landing: str,
+                  max_files: int | None = 1) -> DataFrame:
+    """The weeks of search and details responses as they land, as a stream.
+
+    A landing folder that doesn't exist yet is created with an empty file, so
+    that the stream can start before the first details arrive.
+    """
+    weeks = None
+    for landing, schema in ((search_landing, schemas.SEARCH_RESPONSES),
+                            (details_landing, schemas.DETAIL_RESPONSES)):
+        if _table_or_none(spark, landing, schema) is None:
+            spark.createDataFrame([], schema).write.mode("append").parquet(landing)
+        reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        landed = reader.parquet(landing).select(api.week_of("fetched_at").alias(WEEK))
+        weeks = landed if weeks is None else weeks.union(landed)
+    return weeks
+
+
+def _snapshot_of_weeks(spark: SparkSession, batch: DataFrame, search_landing: str,
+                       details_landing: str) -> tuple[list, DataFrame]:
+    """The weeks of a batch and their snapshot over all responses landed so far."""
+    weeks = [r[0] for r in batch.where(F.col(WEEK).isNotNull()).distinct().collect()]
+    search, details = (
+        _landed(spark, landing, schema).where(api.week_of("fetched_at").isin(weeks))
+        for landing, schema in ((search_landing, schemas.SEARCH_RESPONSES),
+                                (details_landing, schemas.DETAIL_RESPONSES)))
+    return weeks, api.review_snapshot(search, details)
 
 
 def stream_append_snapshots(spark: SparkSession, search_landing: str, details_landing: str,
                             target: str, checkpoint: str, max_files: int | None = 1) -> None:
-    """Append each newly landed week's filled snapshot to the fact table,
-    exactly once across restarts (a replayed week overwrites itself)."""
+    """Keep the filled snapshot of every landed week in the fact table.
+
+    A week that gets more responses is rebuilt; the others stay as they are.
+    """
     def append(batch: DataFrame, _batch_id: int) -> None:
-        filled = api.fill_snapshot_defaults(_batch_snapshot(spark, batch, details_landing))
-        _overwrite_weeks(filled, target)
+        weeks, snapshot = _snapshot_of_weeks(spark, batch, search_landing, details_landing)
+        if weeks:
+            _overwrite_weeks(api.fill_snapshot_defaults(snapshot), target)
 
-    _run(response_stream(spark, search_landing, max_files).writeStream.foreachBatch(append),
-         checkpoint)
+    _run(touched_weeks(spark, search_landing, details_landing, max_files)
+         .writeStream.foreachBatch(append), checkpoint)
 
 
 def read_weekly_table(spark: SparkSession, target: str) -> DataFrame:
@@ -151,49 +174,38 @@ def stream_review_history(spark: SparkSession, search_landing: str, details_land
                           target: str, checkpoint: str, max_files: int | None = 1) -> None:
     """Maintain a duplicate-free review history from weekly snapshots.
 
-    A batch's rows are deduplicated, each kept in its earliest week of the
-    batch, and compared (null equal to null on all 13 columns) with the
-    stored history outside the batch's weeks; rows already stored are
-    dropped and the batch's weeks are rewritten. The history is partitioned
-    by review month and week, so only the months the batch touches are read,
-    and the small batch is the broadcast side, so the history is scanned
-    but never shuffled. No watermark: a review first shown long after its
-    date is admitted. Weeks are expected to land in order.
+    The distinct rows of each week are kept beside the history, in
+    ``<target>_weeks``. A batch rebuilds the weeks it touches there, and then the
+    history of the review months that those weeks showed before or show now.
+    No watermark: a review first shown long after its date is admitted, and
+    weeks may land in any order.
     """
-    cols = schemas.FACT_COLUMNS
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        snap = _batch_snapshot(spark, batch, details_landing)
-        first = (snap.groupBy(*cols).agg(F.min(WEEK).alias(WEEK))
-                 .withColumn(REVIEW_MONTH, month_start("review_date")))
-        keys = first.select(WEEK, REVIEW_MONTH).distinct().collect()
-        weeks = sorted({r[0] for r in keys})
-        months = sorted({r[1] for r in keys if r[1] is not None})
-        history = _table_or_none(spark, target, T_HISTORY)
-        if history is not None and weeks:
-            in_months = F.col(REVIEW_MONTH).isin(months) if months else F.lit(False)
-            if any(r[1] is None for r in keys):
-                in_months = in_months | F.col(REVIEW_MONTH).isNull()
-            known = history.where(in_months & ~F.col(WEEK).isin(weeks)).select(*cols)
-            rows = first.select(*cols)
-            small = rows.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
-            probe = F.broadcast(rows) if small else rows
-            stored = known.join(probe, _null_safe_equal(known, probe, cols), "left_semi")
-            first = first.join(stored, _null_safe_equal(first, stored, cols), "left_anti")
-        (first.select(*cols, REVIEW_MONTH, WEEK).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(REVIEW_MONTH, WEEK).parquet(target))
-
-    _run(response_stream(spark, search_landing, max_files).writeStream.foreachBatch(merge),
-         checkpoint)
+    cols, by_week = schemas.FACT_COLUMNS, f"{target}_weeks"
 
+    def months_of(weeks_table: DataFrame | None, weeks: list) -> set:
+        if weeks_table is None:
+            return set()
+        return {r[0] for r in weeks_table.where(F.col(WEEK).isin(weeks)).select(REVIEW_MONTH).distinct().collect()}
 
-def _null_safe_equal(a: DataFrame, b: DataFrame, cols) -> F.Column:
-    cond = None
-    for c in cols:
-        e = a[c].eqNullSafe(b[c])
-        cond = e if cond is None else cond & e
-    return cond
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        weeks, snapshot = _snapshot_of_weeks(spark, batch, search_landing, details_landing)
+        if not weeks:
+            return
+        months = months_of(_table_or_none(spark, by_week, T_HISTORY), weeks)
+        rows = snapshot.select(*cols, WEEK).distinct().withColumn(REVIEW_MONTH, month_start("review_date"))
+        _overwrite_weeks(rows, by_week)
+        stored = _table_or_none(spark, by_week, T_HISTORY)
+        if stored is None:
+            return
+        months |= months_of(stored, weeks)
+        in_months = F.col(REVIEW_MONTH).isin([m for m in months if m is not None])
+        if None in months:
+            in_months = in_months | F.col(REVIEW_MONTH).isNull()
+        (stored.where(in_months).select(*cols, REVIEW_MONTH).distinct().write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(REVIEW_MONTH).parquet(target))
+
+    _run(touched_weeks(spark, search_landing, details_landing, max_files)
+         .writeStream.foreachBatch(merge), checkpoint)
 
 
 def delivery_stream(spark: SparkSession, landing: str, max_files: int | None = 1) -> DataFrame:
@@ -228,8 +240,6 @@ def read_delivery_files(spark: SparkSession, landing: str) -> DataFrame:
 
 
 REVIEW_MONTH = "review_month"
-# A weekly batch is broadcast when it has at most this many rows.
-MAX_BROADCAST_ROWS = 2_000_000
 T_HISTORY = T.StructType([*schemas.REVIEW_FACT.fields,
                           T.StructField(REVIEW_MONTH, T.DateType()),
                           T.StructField(WEEK, T.DateType())])

@@ -157,6 +157,23 @@ def test_surrogate_key_is_dense_in_order(spark):
     assert [r["sid"] for r in got] == list(range(1, 1001))
 
 
+def test_stadium_dimension_keeps_every_team_of_a_large_delivery(spark):
+    from pitchside.plans.stadiums import build_stadium_dimension
+    from pitchside.session import run_folder
+
+    path, n = run_folder(spark, "test_large_delivery"), 400_000
+    name = F.concat(F.lit("team "), F.col("id").cast("string"))
+    spark.range(n).select(
+        F.lit("d_2024-01-08.csv").alias("delivery"), F.col("id").cast("int").alias("line_no"), name.alias("team"),
+        F.repeat(name, 8).alias("stadium_name"), F.repeat(name, 8).alias("address"), name.alias("city"),
+        F.lit("1.5").alias("lat"), F.lit("2.5").alias("lng"), F.lit("100").alias("capacity")).write.parquet(path)
+    found = build_stadium_dimension(spark.read.parquet(path))
+    written = run_folder(spark, "test_large_dimension")
+    found.write.parquet(written)
+    row = spark.read.parquet(written).agg(F.count("*"), F.min("stadium_id"), F.max("stadium_id"), F.count_distinct("stadium_id")).first()
+    assert tuple(row) == (n, 1, n, n)
+
+
 def test_labels_and_thresholds(spark):
     rows = [(3.5, 21), (3.6, 20), (3.6, 21), (None, 50), (float("nan"), 50), (4.0, None)]
     df = spark.createDataFrame(rows, "avg_rating double, num_of_reviews long")

@@ -84,6 +84,22 @@ def api_review_snapshot_filled(spark: SparkSession, base_dir: str) -> DataFrame:
     return extracts
 
 
+def new_negative_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews rated 1 or 2 with the week that first showed them near a stadium.
+
+    A review shown again, also after a gap or with a changed rating of its
+    place, isn't new again, so each can be followed up once.
+    """
+    review = ["stadium", "gmap_id", "review_author", "review_date", "review_text", "review_rating"]
+    weekly = (snapshot_of(spark, base_dir).where(F.col("review_rating").isin(1.0, 2.0))
+              .groupBy(*review, "snapshot_week").agg(F.min("name").alias("name")))
+    shown = weekly.groupBy(*review).agg(
+        F.min("snapshot_week").alias("first_week"), F.min_by("name", "snapshot_week").alias("name"),
+        F.count(F.lit(1)).cast("int").alias("weeks_shown"))
+    return shown.select("first_week", "stadium", "gmap_id", "name", "review_author", "review_date",
+                        "review_text", "review_rating", "weeks_shown")
+
+
 def load_extract(spark: SparkSession, extract_path: str, table_path: str) -> None:
     """Append one written weekly extract to the fact table unchanged.
 
@@ -209,6 +225,16 @@ LOAD_SNAPSHOT_TO_TABLE_SQL = (
 
 EXPORT_SNAPSHOT_JSON_ARRAYS_SQL = API_REVIEW_SNAPSHOT_SQL
 
+NEW_NEGATIVE_REVIEWS_SQL = sql_with({**_PARSED_SQL, "snap": _SNAPSHOT_SQL, "weekly": """
+SELECT stadium, gmap_id, review_author, review_date, review_text, review_rating, snapshot_week,
+       min(name) AS name
+FROM snap WHERE review_rating IN (1, 2) GROUP BY ALL"""}, """
+SELECT min(snapshot_week) AS first_week, stadium, gmap_id,
+       first(name ORDER BY snapshot_week) AS name, review_author, review_date, review_text,
+       review_rating, CAST(count(*) AS INTEGER) AS weeks_shown
+FROM weekly GROUP BY stadium, gmap_id, review_author, review_date, review_text, review_rating
+""")
+
 _DETAILS_PARSED_SQL = f"""
 SELECT response_id, place_id,
        CASE WHEN json_valid(body) THEN json_transform(body, '{_DETAIL_JSON}') END AS b

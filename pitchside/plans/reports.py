@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.columns import (RATING_BANDS, is_valid_rating,
@@ -17,6 +17,7 @@ from pitchside.functions.columns import (RATING_BANDS, is_valid_rating,
 from pitchside.operators.relational import (category_counts as count_categories,
                                             duplicate_count as count_duplicates,
                                             profile_columns as profile, top_k)
+from pitchside.operators.text import dictionary_terms
 from pitchside.plans.common import facts_of, places_of, reviews_of, sql_with, table
 from pitchside.plans.curation import CURATION_CTES
 
@@ -312,24 +313,18 @@ def stadium_catchment_overlap(spark: SparkSession, base_dir: str, km: float = 10
     """Curated places lying in the ±km box of two or more stadiums, one row
     per (place, stadium) box that holds it, with the distance and the number
     of boxes; it sizes how much nearby stadiums share their catchment."""
-    from pitchside.functions.columns import haversine_km, in_box
-    from pitchside.operators.spatial import inline_anchors
+    from pitchside.functions.columns import in_box
+    from pitchside.operators.spatial import within_radius
 
-    places = places_of(spark, base_dir).select("gmap_id", "name", "latitude",
-                                               "longitude").dropDuplicates()
+    place = ["gmap_id", "name", "latitude", "longitude"]
+    places = places_of(spark, base_dir).select(*place).dropDuplicates()
     anchors = table(spark, base_dir, "anchor_list")
-    anchor_array = inline_anchors(anchors)
-    if anchor_array is None:
-        raise ValueError("too many stadiums to inline")
-    lat, lng = F.col("latitude"), F.col("longitude")
-    boxes = F.filter(F.transform(anchor_array, lambda a: F.struct(
-        a["anchor_id"].alias("anchor_id"), a["stadium"].alias("stadium"),
-        haversine_km(lat, lng, a["lat"], a["lng"]).alias("distance_km"),
-        in_box(lat, lng, a["lat"], a["lng"], km).alias("_in"))), lambda b: b["_in"])
-    shared = places.withColumn("_b", boxes).where(F.size("_b") >= 2)
-    return shared.select("gmap_id", "name", F.size("_b").alias("boxes"),
-                         F.explode("_b").alias("b")).select(
-        "gmap_id", "name", "b.anchor_id", "b.stadium", "b.distance_km", "boxes")
+    # A circle of one and a half times the half side holds the whole box.
+    boxes = (within_radius(places, anchors, 1.5 * km)
+             .join(anchors.select("anchor_id", "lat", "lng"), "anchor_id")
+             .where(in_box(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lng"), km))
+             .withColumn("boxes", F.count(F.lit(1)).over(Window.partitionBy(*place)).cast("int")))
+    return boxes.where("boxes >= 2").select("gmap_id", "name", "anchor_id", "stadium", "distance_km", "boxes")
 
 
 REVIEW_REPLY_RATE_SQL = sql_with(_P, """
@@ -361,3 +356,57 @@ FROM (
     AND abs(p.longitude - a.lng) <= 10 / (111.0 * cos(radians(a.lat))))
 QUALIFY boxes >= 2
 """)
+
+
+def complaint_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stadium, the words of negative and other reviews of nearby food places.
+
+    ``difference`` is the word's share of negative reviews less its share of the
+    others, so the largest values tell what guests complain about.
+    """
+    review = ["stadium", "gmap_id", "review_author", "review_rating", "review_text", "review_date"]
+    reviews = (facts_of(spark, base_dir).select(*review)
+               .where(F.col("review_rating").between(1, 5) & (F.col("review_text") != "SinDato")
+                      & F.col("review_text").rlike(r"[^\s\p{Z}]"))
+               .distinct()
+               .select("stadium", (F.col("review_rating") <= 2).alias("negative"), F.array_distinct(
+                   dictionary_terms(F.col("review_text"), table(spark, base_dir, "word_forms"))).alias("terms")))
+
+    def counts(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.count_if("negative").alias("negative_reviews"),
+                                       F.count_if(~F.col("negative")).alias("other_reviews"))
+
+    totals = counts(reviews, "stadium").toDF("stadium", "all_negative", "all_other")
+
+    def share(part: str, whole: str) -> Column:
+        return F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(0.0)
+
+    found = counts(reviews.select("stadium", "negative", F.explode("terms").alias("term")), "stadium", "term")
+    return found.join(totals, "stadium").select(
+        "stadium", "term", "negative_reviews", "other_reviews",
+        share("negative_reviews", "all_negative").alias("negative_share"),
+        share("other_reviews", "all_other").alias("other_share")).withColumn(
+        "difference", F.col("negative_share") - F.col("other_share"))
+
+
+COMPLAINT_TERMS_SQL = sql_with({**CURATION_CTES, "reviews": r"""
+SELECT *, row_number() OVER () AS n FROM (
+  SELECT DISTINCT stadium, gmap_id, review_author, review_rating, review_text, review_date FROM review_facts
+  WHERE review_rating BETWEEN 1 AND 5 AND review_text <> 'SinDato' AND regexp_matches(review_text, '[^\s\pZ]'))""",
+    "runs": r"""
+SELECT n, stadium, review_rating <= 2 AS negative,
+       unnest(regexp_extract_all(lower(review_text), '[\p{L}\p{N}\-]+')) AS run FROM reviews""",
+    "terms": """
+SELECT DISTINCT n, stadium, negative, coalesce(lemma, run) AS term
+FROM runs LEFT JOIN word_forms ON word = run
+WHERE NOT contains(run, '-') AND NOT coalesce(stop, false) AND length(coalesce(lemma, run)) > 1""",
+    "totals": """
+SELECT stadium, count(*) FILTER (review_rating <= 2) AS bad, count(*) FILTER (review_rating > 2) AS good
+FROM reviews GROUP BY stadium"""}, """
+SELECT *, negative_share - other_share AS difference FROM (
+  SELECT stadium, term, count(*) FILTER (negative) AS negative_reviews,
+         count(*) FILTER (NOT negative) AS other_reviews,
+         CASE WHEN any_value(bad) > 0 THEN count(*) FILTER (negative) / any_value(bad) ELSE 0 END AS negative_share,
+         CASE WHEN any_value(good) > 0 THEN count(*) FILTER (NOT negative) / any_value(good) ELSE 0 END AS other_share
+  FROM terms JOIN totals USING (stadium) GROUP BY stadium, term)
+""")

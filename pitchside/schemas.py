@@ -85,6 +85,12 @@ STADIUM_FEED = T.StructType([
     T.StructField("capacity", T.StringType()),
 ])
 
+WORD_FORMS = T.StructType([
+    T.StructField("word", T.StringType()),
+    T.StructField("stop", T.BooleanType()),
+    T.StructField("lemma", T.StringType()),
+])
+
 ATTENDANCE_HTML = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("year", T.IntegerType()),
@@ -102,6 +108,7 @@ RAW_TABLES = {
     "detail_responses": DETAIL_RESPONSES,
     "stadium_feed": STADIUM_FEED,
     "attendance_html": ATTENDANCE_HTML,
+    "word_forms": WORD_FORMS,
 }
 
 # The 13-column review fact table shared by every ingestion path.

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 RAW_TABLES = ["anchor_list", "place_dump", "review_dump", "review_wide", "search_responses",
-              "detail_responses", "stadium_feed", "attendance_html"]
+              "detail_responses", "stadium_feed", "attendance_html", "word_forms"]
 
 
 def data_dir(scale: str) -> str:

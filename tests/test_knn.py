@@ -87,6 +87,22 @@ def test_normalize_text(spark):
     assert got == ["fry dish taco", ""]
 
 
+def test_plurals_and_possessives(spark):
+    words = ["sizes", "cookies", "movies", "headaches", "places", "tables", "plates", "noodles", "prices", "chef's",
+             "berries", "beaches", "lunches", "glasses", "bus", "series", "McDonald\u2019s"]
+    df = spark.createDataFrame([(" ".join(words),)], "t string")
+    assert df.select(text.normalize_text(F.col("t"), [])).first()[0].split() == [
+        "size", "cookie", "movie", "headache", "place", "table", "plate", "noodle", "price", "chef",
+        "berry", "beach", "lunch", "glass", "bus", "series", "mcdonald"]
+
+
+def test_dictionary_terms(spark):
+    forms = spark.createDataFrame([("the", True, None), ("geese", False, "goose"), ("fine", False, None)],
+                                  "word string, stop boolean, lemma string")
+    df = spark.createDataFrame([("The GEESE, a well-known x 7up fine!",), (None,)], "t string")
+    assert [r[0] for r in df.select(text.dictionary_terms(F.col("t"), forms)).collect()] == [["goose", "7up", "fine"], []]
+
+
 def test_bootstrap_interval_within_tolerance(spark, data_root):
     import os
 

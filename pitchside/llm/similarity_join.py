@@ -1,18 +1,19 @@
 """Jaccard join of word-shingle sets with adaptive multi-match prefixes.
 
-Shingles are ordered by their hash. If two sets of at least n shingles reach the
-threshold t, the first n - ceil(t n) + m shingles of each share at least m. The
-join runs in three steps.
-
-1. Every distinct set sends its longest prefix (m near a twentieth of its size).
-   Sets in which fewer than m of those shingles occur elsewhere can't have a
-   partner and are done; that is most of a corpus.
-2. Each of a set's first few shared shingles has a leader, a set picked by hash.
-   Sets are verified against their leaders, which joins large groups of near
-   copies with a number of pairs in proportion to their size.
-3. The other pairs are searched between the components found so far. Each set
-   estimates its candidates from how common its prefix is; the more there are, the longer
-   its prefix and the more shared shingles it asks for before verification.
+If two sets reach the threshold t, then under any common order of shingles the
+first n - ceil(t n) + m shingles of each share at least m. The join uses this twice.
+
+1. Ordered by hash, every distinct set sends a prefix with m near a twentieth of its
+   size. Sets of which fewer than m of these occur elsewhere have no partner.
+   That settles most of a corpus with a third of its shingles.
+2. The others send all their shingles, and those with too few shared ones drop out.
+   The rest are ordered by frequency, rarest first.
+3. The most typical set of a shingle leads the others. Each set is verified
+   against its two closest leaders, which joins large groups of near copies
+   with a number of pairs in proportion to their size.
+4. Further pairs are searched between the components found so far. Each set
+   estimates its candidates from how common its prefix is; the more there are,
+   the longer its prefix and the more shared shingles it asks for.
 
 Verification compares the full sets. Links inside a component that is known
 already aren't spelled out, since they can't change the components.
@@ -32,7 +33,7 @@ from pitchside.llm.components import components
 from pitchside.llm.shingles import shingle_sets
 from pitchside.llm.tables import free_name, written
 
-LEADERS = 4
+LEADERS = 2
 
 
 def _matches(size: int) -> int:
@@ -52,27 +53,26 @@ def _profiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc", "text_hash", "set", "size"])
 
 
-def _prefixes(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+def _shingles(batches: Iterable[pa.RecordBatch], threshold: float | None) -> Iterator[pa.RecordBatch]:
+    """A row per shingle: the prefix that the threshold asks for, or the whole set without one."""
     for batch in batches:
-        hashes, keys, sizes, ranks = [], [], [], []
+        hashes, keys, sizes = [], [], []
 
         def flush() -> pa.RecordBatch:
             out = pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(hashes).view(np.int64)), pa.array(np.concatenate(keys)),
-                 pa.array(np.concatenate(sizes)), pa.array(np.concatenate(ranks))],
-                names=["shingle", "set", "size", "rank"])
-            for column in (hashes, keys, sizes, ranks):
+                 pa.array(np.concatenate(sizes))], names=["shingle", "set", "size"])
+            for column in (hashes, keys, sizes):
                 column.clear()
             return out
 
         for found in shingle_sets(batch.column("text")):
             n = len(found)
             if n:
-                length = min(n, n - int(np.ceil(threshold * n - 1e-9)) + _matches(n))
+                length = n if threshold is None else min(n, n - int(np.ceil(threshold * n - 1e-9)) + _matches(n))
                 hashes.append(found[:length])
                 keys.append(np.full(length, _key(found), dtype=np.int64))
                 sizes.append(np.full(length, n, dtype=np.int32))
-                ranks.append(np.arange(length, dtype=np.int32))
                 if sum(map(len, hashes)) > 200_000 or len(hashes) > 2_000:
                     yield flush()
         if hashes:
@@ -118,6 +118,14 @@ def _verify(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
                    .mapInArrow(lambda batches: _verified(batches, threshold), "a long, b long"), "similar_sets")
 
 
+def _shared(texts: DataFrame, threshold: float | None, name: str) -> DataFrame:
+    """``shingle``, ``set`` and ``size`` for the shingles that occur in more than one set."""
+    row = "shingle long, set long, size int"
+    return written(texts.select("text").mapInArrow(lambda batches: _shingles(batches, threshold), row)
+                   .repartitionByRange("shingle", "set").sortWithinPartitions("shingle", "set")
+                   .mapInArrow(_repeated, row), name)
+
+
 def _matches_of(size: Column) -> Column:
     return (1 + F.floor(size / 20)).cast("int")
 
@@ -138,54 +146,78 @@ def similar_groups(docs: DataFrame, threshold: float = 0.75, id_col: str = "doc_
     profiles = written(texts.mapInArrow(
         _profiles, f"doc {id_type}, text_hash long, set long, size long"), "shingle_profiles")
 
-    # 1: shingles that several sets share, and the sets that have enough of them.
-    shared = written(
-        texts.select("text").mapInArrow(lambda batches: _prefixes(batches, threshold),
-                                        "shingle long, set long, size int, rank int")
-        .repartitionByRange("shingle", "set").sortWithinPartitions("shingle", "set")
-        .mapInArrow(_repeated, "shingle long, set long, size int, rank int"), "shared_shingles")
-    least = _matches_of(F.ceil(F.col("size") * threshold - 1e-9))
-    active = (shared.groupBy("set").agg(F.max("size").alias("size"), F.count("*").alias("shared"))
-              .where(F.col("shared") >= least).select("set"))
-    active = written(active, "active_sets")
-    shared = written(shared.join(active, "set", "left_semi"), "active_shingles")
+    # 1: sets that have enough of their prefix in common with others.
+    size = F.col("size")
+    needed = F.ceil(size * threshold - 1e-9)
+    active = written(
+        _shared(texts, threshold, "shared_prefixes").groupBy("set")
+        .agg(F.max("size").alias("size"), F.count("*").alias("shared"))
+        .where(F.col("shared") >= _matches_of(needed)).select("set"), "active_sets")
     one_each = (profiles.join(active, "set", "left_semi").groupBy("set")
-                .agg(F.min(F.struct("doc", "text_hash")).alias("row")))
-    one_each = one_each.select("set", F.col("row.doc").alias("one"), F.col("row.text_hash").alias("hash"))
+                .agg(F.min(F.struct("doc", "text_hash")).alias("row"))
+                .select("set", F.col("row.doc").alias("one"), F.col("row.text_hash").alias("hash")))
     set_texts = written(
         texts.join(one_each, (F.col("text_hash") == F.col("hash")) & F.col("doc").eqNullSafe(F.col("one")))
         .select("set", "text"), "set_texts")
 
-    # 2: each set against the leaders of its first shared shingles.
-    first = shared.withColumn("n", F.row_number().over(Window.partitionBy("set").orderBy("shingle"))
-                              ).where(F.col("n") <= LEADERS).select("shingle", "set")
-    leaders = first.groupBy("shingle").agg(F.min_by("set", F.xxhash64("set", "shingle")).alias("b"))
-    pairs = (first.join(leaders, "shingle").where("set <> b")
+    # 2: of these, sets that share enough of all their shingles, ordered rarest first.
+    shared = _shared(set_texts, None, "shared_shingles")
+    enough = written(shared.groupBy("set").agg(F.max("size").alias("size"), F.count("*").alias("shared"))
+                     .where(F.col("shared") >= needed).select("set"), "overlapping_sets")
+    shared = shared.join(enough, "set")
+    sets = shared.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    own = Window.partitionBy("set")
+    prefix = written(
+        shared.join(sets, "shingle")
+        .withColumn("shared", F.count("*").over(own))
+        .withColumn("typical", F.sum("sets").over(own) / size)
+        .withColumn("rank", size - F.col("shared") + F.row_number().over(own.orderBy("sets", "shingle")) - 1)
+        .where(F.col("rank") < size - needed + _matches_of(size)), "frequency_prefixes")
+
+    # 3: each set against the leaders that it shares most with.
+    leaders = prefix.groupBy("shingle").agg(F.max(F.struct("typical", "set")).alias("lead"))
+    closest = Window.partitionBy("set").orderBy(F.desc("hits"), "b")
+    pairs = (prefix.join(leaders, "shingle").select("set", F.col("lead.set").alias("b")).where("set <> b")
+             .groupBy("set", "b").agg(F.count("*").alias("hits"))
+             .withColumn("n", F.row_number().over(closest)).where(F.col("n") <= LEADERS)
              .select(F.least("set", "b").alias("a"), F.greatest("set", "b").alias("b")).distinct())
     known = components(_verify(pairs, set_texts, threshold))
 
-    # 3: the remaining pairs, between components.
-    labelled = (shared.join(known, shared["set"] == known["node"], "left")
-                .select("shingle", "set", "size", "rank", F.coalesce("root", "set").alias("part")))
-    labelled = written(labelled, "labelled_shingles")
-    common = (labelled.groupBy("shingle")
-              .agg(F.count("*").alias("sets"), F.min("part").alias("low"), F.max("part").alias("high"))
-              .where("low <> high").select("shingle", "sets"))
-    base = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9)
-    open_ = written(labelled.join(common, "shingle"), "open_shingles")
-    cost = open_.groupBy("set").agg(F.sum(F.when(F.col("rank") <= base, F.col("sets") - 1)).alias("cost"))
-    matches = F.least(_matches_of(F.col("size")),
-                      1 + F.floor(F.log2(1 + F.coalesce("cost", F.lit(0))))).cast("int")
-    prefix = written(open_.join(cost, "set").withColumn("matches", matches)
-                     .where(F.col("rank") < base + F.col("matches"))
-                     .select("shingle", "set", "size", "part", "matches"), "adaptive_prefixes")
-    x, y = prefix.alias("x"), prefix.alias("y")
-    near = F.least("x.size", "y.size") >= threshold * F.greatest("x.size", "y.size") - 1e-9
+    # 4: the remaining pairs, between components. Sets of sizes p and q that reach the
+    # threshold t share t / (1 + t) of p + q, which neither can if it has fewer shared shingles.
+    share = threshold / (1 + threshold)
+    labelled = written(
+        prefix.join(known, prefix["set"] == known["node"], "left")
+        .select("shingle", "set", "size", "shared", "rank", F.coalesce("root", "set").alias("part")), "labelled_prefixes")
+    open_ = (labelled.groupBy("shingle")
+             .agg(F.count("*").alias("sets"), F.min("size").alias("least"),
+                  F.min("part").alias("low"), F.max("part").alias("high"))
+             .where("low <> high").select("shingle", "sets", "least"))
+    open_ = written(
+        labelled.join(open_, "shingle")
+        .where(F.col("shared") >= share * (size + F.greatest(F.col("least"), needed)) - 1e-9), "open_prefixes")
+    # Candidates are estimated for partners of the same size, which need the shortest prefix.
+    short = size - F.ceil(2 * share * size - 1e-9)
+    cost = open_.groupBy("set").agg(F.sum(F.when(F.col("rank") <= short, F.col("sets") - 1)).alias("cost"))
+    matches = F.least(_matches_of(size), 1 + F.floor(F.log2(1 + F.coalesce("cost", F.lit(0))))).cast("int")
+    open_ = written(open_.join(cost, "set").withColumn("matches", matches)
+                    .where(F.col("rank") < size - needed + F.col("matches"))
+                    .select("shingle", "set", "size", "shared", "part", "matches", "rank"), "adaptive_prefixes")
+    x, y = open_.alias("x"), open_.alias("y")
+    sizes = F.col("x.size") + F.col("y.size")
+    overlap, asked = F.ceil(share * sizes - 1e-9), F.least("x.matches", "y.matches")
+    near = ((F.least("x.shared", "y.shared") >= overlap) & (F.least("x.size", "y.size") >= overlap)
+            & (F.col("x.rank") < F.col("x.size") - overlap + asked)
+            & (F.col("y.rank") < F.col("y.size") - overlap + asked))
+    behind = F.least(F.col("x.size") - F.col("x.rank"), F.col("y.size") - F.col("y.rank")) - 1
     pairs = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.set") < F.col("y.set"))
                     & (F.col("x.part") != F.col("y.part")) & near)
              .groupBy(F.col("x.set").alias("a"), F.col("y.set").alias("b"))
-             .agg(F.count("*").alias("hits"), F.min(F.least("x.matches", "y.matches")).alias("asked"))
-             .where("hits >= asked").select("a", "b"))
+             .agg(F.count("*").alias("hits"), F.min(asked).alias("asked"), F.min(behind).alias("behind"),
+                  F.max(sizes).alias("sizes"))
+             # After their last common prefix shingle, the sets can share what the shorter rest holds.
+             .where((F.col("hits") >= F.col("asked")) & (F.col("hits") + F.col("behind") >= share * F.col("sizes") - 1e-9))
+             .select("a", "b"))
     more = _verify(written(pairs, "candidate_sets"), set_texts, threshold)
     known = components(known.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 

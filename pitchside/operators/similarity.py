@@ -60,14 +60,14 @@ def cosine_block(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
             vocab.setdefault(x, len(vocab))
 
     def hot(labels) -> np.ndarray:
-        m = np.zeros((len(labels), max(len(vocab), 1)), dtype=np.int64)
+        m = np.zeros((len(labels), max(len(vocab), 1)))
         for i, ls in enumerate(labels):
             for x in ls:
                 m[i, vocab[x]] = 1
         return m
 
     hl, hr = hot(list(left["_labels"])), hot(list(right["_labels"]))
-    common = (hl @ hr.T).astype(np.float64)
+    common = hl @ hr.T
     rl, nl = left["_r"].to_numpy(float), left["_n"].to_numpy(float)
     rr, nr = right["_r"].to_numpy(float), right["_n"].to_numpy(float)
     dot = rl[:, None] * rr[None, :] + nl[:, None] * nr[None, :] + common
@@ -110,21 +110,13 @@ def similar_all(cands: DataFrame, k: int = 5, block_size: int = 512) -> DataFram
                       "score")
 
 
-def multi_hot(cands: DataFrame, max_vocabulary: int = 50_000) -> DataFrame:
-    """0/1 indicator per (candidate, label) over the sorted label vocabulary.
+def multi_hot(cands: DataFrame) -> DataFrame:
+    """0/1 indicator per (candidate, label) over the labels of all candidates.
 
-    The vocabulary is the distinct labels of the candidates; its size is
-    checked before it is inlined as a constant array, so each candidate row
-    expands locally without a join.
+    The result has a row for each such pair by definition, so each candidate
+    meets the whole vocabulary, which stays a table of any size.
     """
-    vocab_df = cands.select(F.explode("_labels").alias("label")).distinct()
-    if vocab_df.limit(max_vocabulary + 1).count() > max_vocabulary:
-        raise ValueError(f"label vocabulary exceeds {max_vocabulary} entries")
-    vocab = sorted(r[0] for r in vocab_df.collect())
-    if not vocab:
-        return cands.select("stadium", "name", F.lit(None).cast("string").alias("label"),
-                            F.lit(None).cast("int").alias("value")).limit(0)
-    table = F.array(*[F.lit(v) for v in vocab])
-    return (cands.select("stadium", "name", "_labels", F.explode(table).alias("label"))
+    vocabulary = cands.select(F.explode("_labels").alias("label")).distinct()
+    return (cands.select("stadium", "name", "_labels").crossJoin(vocabulary)
             .select("stadium", "name", "label",
                     F.array_contains("_labels", F.col("label")).cast("int").alias("value")))

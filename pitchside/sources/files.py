@@ -37,25 +37,15 @@ def read_jsonl(spark: SparkSession, paths, schema: T.StructType,
     return df
 
 
-def spread_by(df: DataFrame, columns: list[str], files_per_value: int) -> DataFrame:
-    """Shuffle so each value of ``columns`` is written by at most
-    ``files_per_value`` tasks: rows go by (value, hash of the row) buckets,
-    so a hot value is still split across several writers and the number of
-    files stays near values × files_per_value instead of tasks × values."""
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_value))
-    return df.repartition(*[F.col(c) for c in columns], salt)
-
-
 def write_jsonl(df: DataFrame, path: str, mode: str = "overwrite",
-                partition_by: list[str] | None = None,
-                files_per_value: int | None = None) -> None:
+                partition_by: list[str] | None = None) -> None:
     """Write one JSON record per line, keeping null fields as JSON null.
 
-    With ``partition_by`` and ``files_per_value``, rows are first spread by
-    :func:`spread_by` so each partition folder gets a bounded number of files.
+    With ``partition_by``, rows are first rebalanced by those columns: adaptive
+    execution gives a small value one writer and a large one as many as its size asks.
     """
-    if partition_by and files_per_value:
-        df = spread_by(df, partition_by, files_per_value)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).option("ignoreNullFields", "false")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from pitchside import schemas
 from pitchside.functions.columns import month_start
 from pitchside.operators.curation import curated_reviews
+from pitchside.operators.relational import upsert_history
+from pitchside.plans.history import REVIEW_KEY
 from pitchside.session import run_folder
 from pitchside.sources import api
 from pitchside.sources.files import read_csv
@@ -170,44 +172,73 @@ def read_weekly_table(spark: SparkSession, target: str) -> DataFrame:
     return df.select(*schemas.FACT_COLUMNS)
 
 
-def stream_review_history(spark: SparkSession, search_landing: str, details_landing: str,
-                          target: str, checkpoint: str, max_files: int | None = 1) -> None:
-    """Maintain a duplicate-free review history from weekly snapshots.
+def _month_filter(months: set) -> F.Column:
+    known = F.col(REVIEW_MONTH).isin([m for m in months if m is not None])
+    return known | F.col(REVIEW_MONTH).isNull() if None in months else known
+
+
+def _stream_months(spark: SparkSession, search_landing: str, details_landing: str, target: str,
+                   checkpoint: str, max_files: int | None, history_of) -> None:
+    """Keep a history table up to date that ``history_of`` derives month by month.
 
     The distinct rows of each week are kept beside the history, in
     ``<target>_weeks``. A batch rebuilds the weeks it touches there, and then the
-    history of the review months that those weeks showed before or show now.
-    No watermark: a review first shown long after its date is admitted, and
-    weeks may land in any order.
+    history of the review months that those weeks showed before or show now:
+    ``history_of`` gets the weekly rows of these months and the condition that
+    selects them. There is no watermark, and weeks may land in any order.
     """
-    cols, by_week = schemas.FACT_COLUMNS, f"{target}_weeks"
+    by_week = f"{target}_weeks"
 
-    def months_of(weeks_table: DataFrame | None, weeks: list) -> set:
-        if weeks_table is None:
+    def months_of(weekly: DataFrame | None, weeks: list) -> set:
+        if weekly is None:
             return set()
-        return {r[0] for r in weeks_table.where(F.col(WEEK).isin(weeks)).select(REVIEW_MONTH).distinct().collect()}
+        return {r[0] for r in weekly.where(F.col(WEEK).isin(weeks)).select(REVIEW_MONTH).distinct().collect()}
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         weeks, snapshot = _snapshot_of_weeks(spark, batch, search_landing, details_landing)
         if not weeks:
             return
         months = months_of(_table_or_none(spark, by_week, T_HISTORY), weeks)
-        rows = snapshot.select(*cols, WEEK).distinct().withColumn(REVIEW_MONTH, month_start("review_date"))
-        _overwrite_weeks(rows, by_week)
+        rows = snapshot.select(*schemas.FACT_COLUMNS, WEEK).distinct()
+        _overwrite_weeks(rows.withColumn(REVIEW_MONTH, month_start("review_date")), by_week)
         stored = _table_or_none(spark, by_week, T_HISTORY)
-        if stored is None:
-            return
-        months |= months_of(stored, weeks)
-        in_months = F.col(REVIEW_MONTH).isin([m for m in months if m is not None])
-        if None in months:
-            in_months = in_months | F.col(REVIEW_MONTH).isNull()
-        (stored.where(in_months).select(*cols, REVIEW_MONTH).distinct().write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(REVIEW_MONTH).parquet(target))
+        if stored is not None:
+            touched = _month_filter(months | months_of(stored, weeks))
+            _write_months(history_of(stored.where(touched), touched), target)
 
     _run(touched_weeks(spark, search_landing, details_landing, max_files)
          .writeStream.foreachBatch(merge), checkpoint)
 
 
+def _write_months(history: DataFrame, target: str) -> None:
+    (history.select(*schemas.FACT_COLUMNS, REVIEW_MONTH).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(REVIEW_MONTH).parquet(target))
+
+
+def stream_review_history(spark: SparkSession, search_landing: str, details_landing: str,
+                          target: str, checkpoint: str, max_files: int | None = 1) -> None:
+    """Maintain a review history that holds each distinct row of the weekly snapshots once."""
+    _stream_months(spark, search_landing, details_landing, target, checkpoint, max_files,
+                   lambda weekly, _months: weekly.drop(WEEK).distinct())
+
+
+def stream_review_history_keyed(spark: SparkSession, old: DataFrame, search_landing: str,
+                                details_landing: str, target: str, checkpoint: str,
+                                max_files: int | None = 1) -> None:
+    """Maintain a review history that a place's changed rating can't readmit reviews to.
+
+    It starts as the distinct rows of ``old``. Each review that isn't there gets
+    the row of the earliest week that shows it. A review's key includes its date,
+    so a month's history depends on that month alone.
+    """
+    old = old.select(*schemas.FACT_COLUMNS).withColumn(REVIEW_MONTH, month_start("review_date"))
+    if _table_or_none(spark, target, T_HISTORY) is None:
+        _write_months(old.distinct(), target)
+    order = [WEEK, "avg_rating", "num_of_reviews", "review_rating"]
+    _stream_months(spark, search_landing, details_landing, target, checkpoint, max_files,
+                   lambda weekly, months: upsert_history(old.where(months), weekly, REVIEW_KEY, order))
+
+
 def delivery_stream(spark: SparkSession, landing: str, max_files: int | None = 1) -> DataFrame:
     """Stadium CSV deliveries as they land, with each file's path as
     ``delivery`` (the delivery date is read from the path)."""

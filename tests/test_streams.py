@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from compare import data_dir
 from pitchside import schemas
+from pitchside.operators.relational import upsert_history
+from pitchside.plans.history import REVIEW_KEY
 from pitchside.session import run_folder
 from pitchside.sources import api
 from pitchside.streaming import jobs
@@ -49,3 +51,18 @@ def test_split_weeks_and_late_details(spark, responses, stream):
                 else snapshot.select(*schemas.FACT_COLUMNS).distinct())
     assert expected.count() > 0
     assert same(jobs.read_weekly_table(spark, f"{root}/target"), expected)
+
+
+def test_changed_ratings_readmit_nothing(spark, responses):
+    search, details = responses
+    root = run_folder(spark, "test_keyed_history")
+    snapshot = api.review_snapshot(search, details)
+    old = snapshot.where(F.crc32("gmap_id") % 3 == 0).select(*schemas.FACT_COLUMNS).withColumn("avg_rating", F.lit(1.5)).distinct()
+    args = (spark, old, f"{root}/search", f"{root}/details", f"{root}/target", f"{root}/checkpoint")
+    land(search, f"{root}/search/a")
+    land(details.where("response_id % 2 = 0"), f"{root}/details/a")
+    jobs.stream_review_history_keyed(*args)
+    land(details.where("response_id % 2 <> 0"), f"{root}/details/b")
+    jobs.stream_review_history_keyed(*args)
+    expected = upsert_history(old, snapshot, REVIEW_KEY, ["snapshot_week", "avg_rating", "num_of_reviews", "review_rating"])
+    assert same(jobs.read_weekly_table(spark, f"{root}/target"), expected.select(*schemas.FACT_COLUMNS))

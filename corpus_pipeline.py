@@ -20,7 +20,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
     """
     labels = table(spark, base_dir, "labels").where(toxicity.split_of("doc_id") != 0)
     score = free_name(docs, "toxicity")
-    model = toxicity.fit_toxicity(table(spark, base_dir, "documents"), labels)
+    model = toxicity.fit_toxicity(docs, labels)
     return model.score(docs, name=score).where(F.col(score) < 0.5).select(*docs.columns)
 
 

@@ -197,9 +197,10 @@ def similar_groups(docs: DataFrame, threshold: float = 0.75, id_col: str = "doc_
         labelled.join(open_, "shingle")
         .where(F.col("shared") >= share * (size + F.greatest(F.col("least"), needed)) - 1e-9), "open_prefixes")
     # Candidates are estimated for partners of the same size, which need the shortest prefix.
+    # Each match more adds a joined row per candidate, so it takes a hundred times as many.
     short = size - F.ceil(2 * share * size - 1e-9)
     cost = open_.groupBy("set").agg(F.sum(F.when(F.col("rank") <= short, F.col("sets") - 1)).alias("cost"))
-    matches = F.least(_matches_of(size), 1 + F.floor(F.log2(1 + F.coalesce("cost", F.lit(0))))).cast("int")
+    matches = F.least(_matches_of(size), 1 + F.floor(F.log10(1 + F.coalesce("cost", F.lit(0))) / 2)).cast("int")
     open_ = written(open_.join(cost, "set").withColumn("matches", matches)
                     .where(F.col("rank") < size - needed + F.col("matches"))
                     .select("shingle", "set", "size", "shared", "part", "matches", "rank"), "adaptive_prefixes")

@@ -23,6 +23,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.llm.similarity_join import similar_groups
 from pitchside.llm.tables import free_name, written
 
 STEM_SIZES = (4, 5, 6, 8)
@@ -104,9 +105,12 @@ def learn_lexicon(rows: DataFrame, min_ratio: float = 4.0, min_share: float = 0.
     """The ``size`` most telling stems with their log ratio of rates in toxic and other texts.
 
     A stem is in at least ``min_share`` of the toxic texts, so one language's words suffice.
-    Texts that open alike count once, or a copied text would pass for vocabulary.
+    Near copies count once, or a copied text would pass for vocabulary; whole texts are
+    compared, so those that only open alike all count.
     """
-    once = rows.groupBy(F.substring(F.lower("text"), 1, 50).alias("opening"), "toxic").agg(F.min("text").alias("text"))
+    groups = similar_groups(rows, id_col="id").select("text_hash", "group").distinct()
+    once = written(rows.join(groups, F.xxhash64("text") == F.col("text_hash"))
+                   .groupBy("group", "toxic").agg(F.min("text").alias("text")), "lexicon_texts")
     totals = {r["toxic"]: r["count"] for r in once.groupBy("toxic").count().collect()}
     toxic, other = totals.get(1, 0) + 1, totals.get(0, 0) + 1
 

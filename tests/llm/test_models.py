@@ -59,6 +59,16 @@ def test_scores_of_unseen_rows(spark):
     assert np.mean([(s >= 0.5) == y for s, y in held]) > 0.97
 
 
+def test_texts_with_one_banner_all_count(spark):
+    # Made-up texts of one source, whose documents all open with the same banner.
+    banner = "Welcome to the message board of the supporters' club, please be kind. "
+    rows = [(i, banner + t, y) for i, t, y in comments(300, 2)]
+    copies = [(1000 + i, banner + "copied " * 3 + rows[1][1], 1) for i in range(30)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows + copies, "id long, text string, toxic int"))
+    assert {s[:6] for s in lexicon if len(s) >= 6} >= {w[:6] for w in INSULTS}
+    assert not {"copi", "copie", "copied"} & set(lexicon)
+
+
 def test_one_class_gives_its_rate(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([(1, 0)], "doc_id long, toxic int"))

@@ -2,9 +2,9 @@
 
 Pages become gzip members of WARC files, one file after another per task. The
 index sorts captures by their URL with the host reversed and keeps them in
-compressed blocks; a sparse directory holds the first and last key of each
-block. A lookup binary-searches the directory, then the block, and reads just
-the byte ranges of the records it found.
+compressed blocks, each in a row with its first and last key. A lookup passes
+all these rows, unpacks the blocks whose keys span a wanted one, binary-searches
+them and reads just the byte ranges of the records it found.
 
 Files are written under a folder that all executors share, through the file
 system that its URI names. A task that runs twice leaves a file that no index entry mentions.

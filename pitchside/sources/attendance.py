@@ -8,14 +8,13 @@ typing numbers and deduplicating are ordinary Spark expressions.
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from pitchside.functions.html import PageParser
 from pitchside.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -32,12 +31,12 @@ ATTENDANCE_COLUMNS = ["season", "team", "stadium", "capacity", "total_spectators
 NUMERIC_COLUMNS = ["capacity", "total_spectators", "avg_spectators", "matches", "sellouts"]
 
 
-class _PageCells(HTMLParser):
+class _PageCells(PageParser):
     """Collects, in document order, the texts of ``td`` cells by class and the
     titles of team links. Script and style content is text, not markup."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
+        super().__init__()
         self.cells: dict[str, list[list[str]]] = {RIGHT: [], CENTRE: [], MAIN: []}
         self.titles: list[str] = []
         self._open: list[tuple[set[str], list[str]]] = []

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,21 +19,9 @@ from pitchside.llm.html_blocks import Block, leaf_blocks
 from pitchside.llm.labelled_pages import labelled_pages
 
 
-# Tags that shape text inside a section of the page rather than make one.
-TEXT_TAGS = frozenset("p li ul ol dl dt dd h1 h2 h3 h4 h5 h6 table tbody tr td th blockquote pre figure figcaption".split())
-
-
-@lru_cache(maxsize=4096)
-def _path_features(path: tuple) -> frozenset[str]:
-    """Tags and names of all ancestors, and once more those of the innermost section."""
-    section = next(((tag, names) for tag, names in reversed(path) if tag not in TEXT_TAGS and (names or tag != "div")), ("", ()))
-    return frozenset([f"tag {tag}" for tag, _ in path] + [f"name {n}" for _, names in path for n in names]
-                     + [f"section {n}" for n in (section[0], *section[1])])
-
-
-def _text_features(block: Block) -> list[str]:
+def _features(block: Block) -> list[str]:
     words = block.text.count(" ") + 1
-    return [f"words {min(words.bit_length(), 6)}", f"links {round(block.link_share * 2)}",
+    return [*block.element.around, *block.element.section, f"words {min(words.bit_length(), 6)}", f"links {round(block.link_share * 2)}",
             "sentence" if block.text[-1] in ".!?…:\"'”»" else "no sentence", *["sign"] * ("©" in block.text)]
 
 
@@ -49,9 +36,7 @@ class ChainModel:
         """The most likely labels of a page's blocks."""
         if not blocks:
             return []
-        known = self.weights
-        scores = [sum(known.get(f, 0.0) for f in _path_features(b.path)) + sum(known.get(f, 0.0) for f in _text_features(b))
-                  for b in blocks]
+        scores = [sum(self.weights.get(f, 0.0) for f in _features(b)) for b in blocks]
         (stay0, to1), (to0, stay1) = self.change.tolist()
         other, main, back = 0.0, scores[0], []
         for score in scores[1:]:
@@ -70,12 +55,12 @@ def train_chain(pages: Iterable[str], steps: int = 250, rate: float = 0.3, penal
     All pages run through the forward and backward passes together, one position at a time.
     """
     chains = [c for c in (leaf_blocks(p) for p in pages) if c]
-    rows = [[*_path_features(b.path), *_text_features(b)] for c in chains for b in c]
+    rows = [_features(b) for c in chains for b in c]
     names = {f: i for i, f in enumerate(sorted({f for r in rows for f in r}))}
     longest = max(map(len, chains))
     there = np.arange(longest) < np.array([[len(c)] for c in chains])
     gold = np.zeros(there.shape, dtype=int)
-    gold[there] = [bool(b.main) for c in chains for b in c]
+    gold[there] = [bool(b.element.main) for c in chains for b in c]
     x = np.zeros((len(rows), len(names)))
     for i, r in enumerate(rows):
         x[i, [names[f] for f in r]] = 1
@@ -108,7 +93,7 @@ def train_chain(pages: Iterable[str], steps: int = 250, rate: float = 0.3, penal
 
 def main_text(html: str | None, model: ChainModel) -> str:
     """The page's main blocks, two line feeds apart; empty if there are none."""
-    blocks = leaf_blocks(html)
+    blocks = leaf_blocks(html, model.weights)
     return "\n\n".join(b.text for b, main in zip(blocks, model.labels(blocks)) if main)
 
 

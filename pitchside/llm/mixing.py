@@ -68,8 +68,9 @@ def mix_sources(docs: DataFrame, max_passes: float = 2.0, target_entropy: float
 
     Adds ``mix_pass`` (0 for the first copy) and ``mix_order`` in [0, 1), the
     place in the mix: sorting by it spreads every source evenly at its weight.
-    Documents without a source form a source of their own. Sources without any
-    word are read once. Repeated rows share one place. An empty table stays empty.
+    Documents without a source form a source of their own. Documents without any
+    word are read once, whatever their source's weight, since a second reading adds
+    nothing. Repeated rows share one place. An empty table stays empty.
     """
     if max_passes < 1:
         raise ValueError("max_passes must be at least 1")
@@ -97,7 +98,7 @@ def mix_sources(docs: DataFrame, max_passes: float = 2.0, target_entropy: float
     passes = F.when(F.col("tokens") > 0,
                     F.least(F.pow(F.col("most") / F.col("tokens"), 1 - exponent), F.lit(float(max_passes)))
                     ).otherwise(1.0)
-    quota = sources.crossJoin(most).select("source", F.round(passes, 9).alias("passes"), "tokens")
+    quota = sources.crossJoin(most).select("source", F.round(passes, 6).alias("passes"), "tokens")
     full = F.floor("passes")
     quota = quota.select("source", full.cast("int").alias("full"),
                          ((F.col("passes") - full) * F.col("tokens")).alias("rest"))
@@ -107,7 +108,7 @@ def mix_sources(docs: DataFrame, max_passes: float = 2.0, target_entropy: float
     cut = (b.join(q, F.col("b.source").eqNullSafe(F.col("q.source")) & (F.col("b.pass") == F.col("q.full") - 1))
            .select("b.source", "block", "rest", F.sum("b.tokens").over(running).alias("upto"))
            .groupBy("source").agg(
-               F.coalesce(F.max(F.when(F.col("upto") <= F.col("rest"), F.col("block") + 1)), F.lit(0)).alias("cut")))
+               F.coalesce(F.max(F.when((F.col("upto") <= F.col("rest")) & (F.col("upto") > 0), F.col("block") + 1)), F.lit(0)).alias("cut")))
     plan = written(
         q.join(cut.alias("c"), F.col("q.source").eqNullSafe(F.col("c.source")), "left")
         .select(F.col("q.source").alias("source"), "full",
@@ -117,8 +118,9 @@ def mix_sources(docs: DataFrame, max_passes: float = 2.0, target_entropy: float
     plan = plan.select(*[F.col(c).alias(n) for c, n in names.items()])
     full = F.col(names["full"])
     in_last = F.floor(place(full) * BLOCKS) < F.col(names["cut"])
+    again = F.when(F.col(text_col).rlike(r"[^\x20\x09-\x0D]"), full - 1 + in_last.cast("int")).otherwise(0)
     number, order = free_name(docs, "mix_pass"), free_name(docs, "mix_order")
     return (docs.join(plan, source.eqNullSafe(F.col(names["source"])))
-            .withColumn(number, F.explode(F.sequence(F.lit(0), full - 1 + in_last.cast("int"))))
+            .withColumn(number, F.explode(F.sequence(F.lit(0), again)))
             .withColumn(order, (F.col(number) + place(F.col(number))) / (full + F.col(names["cut"]) / BLOCKS))
             .drop(*names.values()))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm import decontamination, line_dedup, main_text, mixing, passages, sharding, similarity_join, toxicity, vector_search, warc
+from pitchside.llm import (decontamination, line_dedup, main_text, mixing, packing, passages, sharding, similarity_join, tokens,
+                           toxicity, vector_search, warc)
 from pitchside.llm.tables import table, text_key, written
 
 
@@ -75,3 +78,10 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages of about fifty words and more that a document shares with another one."""
     found = passages.shared_passages(table(spark, base_dir, "documents"))
     return found.withColumnRenamed("doc", "doc_id").withColumnRenamed("other", "other_doc_id")
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of each document goes in training sequences of 4,096 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = tokens.token_pieces(table(spark, base_dir, "documents"), tokenizer, end_id=1, most=4096, keep_ids=False)
+    return packing.pack_pieces(pieces, room=4096)

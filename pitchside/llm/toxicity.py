@@ -75,8 +75,9 @@ def text_features(text: str | None, lexicon: dict[str, float]) -> list[float]:
             kinds.add(word)
     near = 0
     if hits and address:
-        places = np.array(address)
-        near = sum(np.abs(places - h).min() <= NEAR for h in hits)
+        hits_at = np.array(hits)
+        first, last = np.searchsorted(address, [hits_at - NEAR, hits_at + NEAR + 1])
+        near = np.count_nonzero(first < last)
     count = max(len(words), 1)
     upper, lower, calls, signs, digits = (
         np.bincount(np.frombuffer(text.encode(), dtype=np.uint8), minlength=256) @ _CLASSES)
@@ -128,9 +129,8 @@ def learn_lexicon(rows: DataFrame, min_ratio: float = 4.0, min_share: float = 0.
 
 @dataclass
 class ToxicityModel:
-    """A fitted scorer; without trees it gives every text the rate ``prior``."""
+    """A fitted scorer; without trees it has learnt nothing and every text scores 0."""
 
-    prior: float
     lexicon: dict[str, float]
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
@@ -138,7 +138,7 @@ class ToxicityModel:
     def score(self, docs: DataFrame, text_col: str = "text", name: str = "toxicity") -> DataFrame:
         """``docs`` with a column ``name``: the probability that a text is toxic."""
         if self.trees is None:
-            return docs.withColumn(name, F.lit(self.prior))
+            return docs.withColumn(name, F.lit(0.0))
         used = {c: free_name(docs, f"{name}_{c}") for c in ("features", "raw", "probability", "predicted", "fit")}
         found = docs.withColumn(used["features"], feature_column(F.col(text_col), self.lexicon))
         trees = (self.trees.copy().setFeaturesCol(used["features"]).setRawPredictionCol(used["raw"])
@@ -161,7 +161,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000,
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); null labels are ignored and
     repeated ones count as toxic if any says so. A quarter of the rows calibrates.
-    If one of the classes is missing, the model gives the share of toxic rows.
+    If one of the classes is missing, nothing tells them apart: every text scores 0,
+    so that a filter on the score keeps all documents.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
@@ -171,15 +172,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000,
     rows = written(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
                    .join(ids, F.col("id") == F.col("labelled")).select("id", "text", "toxic"), "toxicity_sample")
     calibrates = F.pmod(F.xxhash64(F.lit("calibration"), "id"), F.lit(4)) == 0
-    counts = {r["toxic"]: r["count"] for r in rows.where(~calibrates).groupBy("toxic").count().collect()}
-    prior = counts.get(1, 0) / max(sum(counts.values()), 1)
-    if not 0 < prior < 1:
-        return ToxicityModel(prior, {})
+    if rows.where(~calibrates).select("toxic").distinct().count() < 2:
+        return ToxicityModel({})
     lexicon = learn_lexicon(rows.where(~calibrates))
     found = written(rows.select(feature_column(F.col("text"), lexicon).alias("features"), calibrates.alias("calibrates"),
                                 F.col("toxic").cast("double").alias("label")), "toxicity_features")
     trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.2, seed=1).fit(found.where("not calibrates"))
-    model = ToxicityModel(prior, lexicon, trees)
+    model = ToxicityModel(lexicon, trees)
     held = trees.transform(found.where("calibrates")).select(
         vector_to_array("probability")[1].alias("features"), "label")
     if held.where("label = 1").head(1) and held.where("label = 0").head(1):

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -69,11 +70,17 @@ def test_texts_with_one_banner_all_count(spark):
     assert not {"copi", "copie", "copied"} & set(lexicon)
 
 
-def test_one_class_gives_its_rate(spark):
-    docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
-    model = toxicity.fit_toxicity(docs, spark.createDataFrame([(1, 0)], "doc_id long, toxic int"))
-    assert model.score(docs).first()["toxicity"] == 0.0
-    assert toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int")).prior == 0.0
+@pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1), (2, 1), (3, 1)]])
+def test_one_class_rejects_nothing(spark, labels):
+    docs = spark.createDataFrame([(i, f"some text {i}") for i in range(1, 5)], "doc_id long, text string")
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert {r["toxicity"] for r in model.score(docs).collect()} == {0.0}
+
+
+def test_a_million_words_score_in_seconds():
+    start = time.process_time()
+    features = toxicity.text_features("you grub " * 500_000, {"grub": 2.0})
+    assert features[1] == features[6] == 0.5 and time.process_time() - start < 20
 
 
 def test_disguised_words_count():

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import time
 
 import pytest
 from pyarrow import fs
@@ -44,7 +45,9 @@ def test_no_pages_no_records(spark):
 def test_blocks_close_what_pages_leave_open():
     blocks = leaf_blocks("<div class='Side-Bar'>a &amp; b<br>c<p>d<p>e <b>f</b></div><script>var t='</p>';</script>g<li>h<li>i")
     assert [b.text for b in blocks] == ["a & b c", "d", "e f", "g", "h", "i"]
-    assert blocks[0].path == (("div", ("side", "bar")),) and blocks[3].path == ()
+    assert blocks[0].element.around == {"tag div", "name side", "name bar"}
+    assert blocks[0].element.section == {"section div", "section side", "section bar"}
+    assert blocks[3].element.around == frozenset() and blocks[3].element.section == {"section "}
     assert leaf_blocks(None) == leaf_blocks("") == []
 
 
@@ -52,7 +55,7 @@ def test_labels_of_unseen_pages(model):
     wrong = total = 0
     for page in labelled_pages(200, seed=11):
         blocks = leaf_blocks(page)
-        wrong += sum(a != bool(b.main) for a, b in zip(model.labels(blocks), blocks))
+        wrong += sum(a != bool(b.element.main) for a, b in zip(model.labels(blocks), blocks))
         total += len(blocks)
     assert wrong < 0.03 * total
 
@@ -67,3 +70,24 @@ def test_article_without_its_surroundings(spark, model):
     pages = spark.createDataFrame([(1, "u", html, "f"), (2, None, None, "f"), (3, "v", "", "f"), (4, "w", "plain words, no markup.", "f")], PAGES)
     found = {r["id"]: r["text"] for r in main_text.extract_main_text(pages, model).collect()}
     assert found == {1: "The title\n\nFirst <part> of it.\n\nSecond part, with a link.", 2: "", 3: "", 4: "plain words, no markup."}
+
+
+@pytest.mark.parametrize("page, texts", [
+    ("<p>a</p><![foo[x]]><p>b", ["a", "b"]), ("a<![ foo", ["a"]), ("a<![CDATA[x]]>b", ["ab"]), ("a<![", ["a"]),
+    ("<!>a</>b</p>", ["ab"]), ("<p class>a<p id=''>b</x></p></p>", ["a", "b"]), ("&#0;&#x110000;&bogus;c", ["\ufffd\ufffd&bogus;c"])])
+def test_malformed_pages_are_read(page, texts):
+    assert [b.text for b in leaf_blocks(page)] == texts
+
+
+def test_deep_and_unbalanced_pages_take_time_in_proportion(model):
+    def seconds(depth):
+        page = "".join(f"<div class='c{letters(i)}'>text " for i in range(depth)) + "</section>" * depth
+        start = time.process_time()
+        assert main_text.main_text(page, model).count("text") in (0, depth)
+        return time.process_time() - start
+
+    def letters(n):
+        return "".join(chr(97 + int(d)) for d in str(n))
+
+    seconds(1000)
+    assert seconds(40_000) < 30 * max(seconds(4_000), 0.01)

@@ -14,7 +14,10 @@ stream. Sinks are exactly-once across restarts:
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import datetime as dt
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +29,7 @@ from pitchside.operators.relational import upsert_history
 from pitchside.plans.history import REVIEW_KEY
 from pitchside.session import run_folder
 from pitchside.sources import api
-from pitchside.sources.files import read_csv
+from pitchside.sources.warehouse import stored_table
 
 WEEK = "snapshot_week"
 
@@ -39,20 +42,22 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _overwrite_weeks(df: DataFrame, path: str) -> None:
-    """Replace the week partitions present in ``df``, leaving the others."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(WEEK).parquet(path))
+def _overwrite(df: DataFrame, path: str, partition: str, values: list) -> None:
+    """Replace the partitions of ``values``, leaving the others.
+
+    Spark replaces only partitions that get rows. One that may have lost all of its
+    rows therefore gets a marker row, which readers leave out.
+    """
+    marks = df.sparkSession.createDataFrame([(v, True) for v in values], T.StructType(
+        [df.schema[partition], T.StructField(MARKER, T.BooleanType())]))
+    (df.withColumn(MARKER, F.lit(False)).unionByName(marks, allowMissingColumns=True)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
 
 
-def _table_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    """The Parquet table at ``path``, or None before its first write."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" in str(error.getCondition() or "") or "does not exist" in str(error):
-            return None
-        raise
+def _rows_of(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a partitioned table without its markers; none before its first write."""
+    df = stored_table(spark, path, T_HISTORY)
+    return spark.createDataFrame([], T_HISTORY) if df is None else df.where(~F.col(MARKER))
 
 
 def review_shard_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
@@ -128,7 +133,7 @@ def touched_weeks(spark: SparkSession, search_landing: str, details_landing: str
     weeks = None
     for landing, schema in ((search_landing, schemas.SEARCH_RESPONSES),
                             (details_landing, schemas.DETAIL_RESPONSES)):
-        if _table_or_none(spark, landing, schema) is None:
+        if stored_table(spark, landing, schema) is None:
             spark.createDataFrame([], schema).write.mode("append").parquet(landing)
         reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
         if max_files:
@@ -140,12 +145,17 @@ def touched_weeks(spark: SparkSession, search_landing: str, details_landing: str
 
 def _snapshot_of_weeks(spark: SparkSession, batch: DataFrame, search_landing: str,
                        details_landing: str) -> tuple[list, DataFrame]:
-    """The weeks of a batch and their snapshot over all responses landed so far."""
+    """The weeks of a batch and their snapshot over all responses landed for them so far.
+
+    The weeks are asked for as ranges of ``fetched_at``, so that Parquet skips what other weeks
+    landed: a batch costs what its own weeks hold, however long the stream has run.
+    """
     weeks = [r[0] for r in batch.where(F.col(WEEK).isNotNull()).distinct().collect()]
-    search, details = (
-        _landed(spark, landing, schema).where(api.week_of("fetched_at").isin(weeks))
-        for landing, schema in ((search_landing, schemas.SEARCH_RESPONSES),
-                                (details_landing, schemas.DETAIL_RESPONSES)))
+    at, week = F.col("fetched_at"), dt.timedelta(days=7)
+    within = reduce(or_, [(at >= F.lit(w)) & (at < F.lit(w + week)) for w in weeks], F.lit(False))
+    search, details = (_landed(spark, landing, schema).where(within)
+                       for landing, schema in ((search_landing, schemas.SEARCH_RESPONSES),
+                                               (details_landing, schemas.DETAIL_RESPONSES)))
     return weeks, api.review_snapshot(search, details)
 
 
@@ -153,12 +163,13 @@ def stream_append_snapshots(spark: SparkSession, search_landing: str, details_la
                             target: str, checkpoint: str, max_files: int | None = 1) -> None:
     """Keep the filled snapshot of every landed week in the fact table.
 
-    A week that gets more responses is rebuilt; the others stay as they are.
+    A week that gets more responses is rebuilt, and may lose rows whose place no longer
+    has details; the others stay as they are.
     """
     def append(batch: DataFrame, _batch_id: int) -> None:
         weeks, snapshot = _snapshot_of_weeks(spark, batch, search_landing, details_landing)
         if weeks:
-            _overwrite_weeks(api.fill_snapshot_defaults(snapshot), target)
+            _overwrite(api.fill_snapshot_defaults(snapshot), target, WEEK, weeks)
 
     _run(touched_weeks(spark, search_landing, details_landing, max_files)
          .writeStream.foreachBatch(append), checkpoint)
@@ -166,15 +177,7 @@ def stream_append_snapshots(spark: SparkSession, search_landing: str, details_la
 
 def read_weekly_table(spark: SparkSession, target: str) -> DataFrame:
     """The fact table written by the weekly streams, without the week column."""
-    df = _table_or_none(spark, target, schemas.REVIEW_FACT)
-    if df is None:
-        return spark.createDataFrame([], schemas.REVIEW_FACT)
-    return df.select(*schemas.FACT_COLUMNS)
-
-
-def _month_filter(months: set) -> F.Column:
-    known = F.col(REVIEW_MONTH).isin([m for m in months if m is not None])
-    return known | F.col(REVIEW_MONTH).isNull() if None in months else known
+    return _rows_of(spark, target).select(*schemas.FACT_COLUMNS)
 
 
 def _stream_months(spark: SparkSession, search_landing: str, details_landing: str, target: str,
@@ -186,40 +189,38 @@ def _stream_months(spark: SparkSession, search_landing: str, details_landing: st
     history of the review months that those weeks showed before or show now:
     ``history_of`` gets the weekly rows of these months and the condition that
     selects them. There is no watermark, and weeks may land in any order.
-    """
-    by_week = f"{target}_weeks"
 
-    def months_of(weekly: DataFrame | None, weeks: list) -> set:
-        if weekly is None:
-            return set()
-        return {r[0] for r in weekly.where(F.col(WEEK).isin(weeks)).select(REVIEW_MONTH).distinct().collect()}
+    The months that the old rows showed are noted in ``<target>_months`` before the
+    rows are replaced, so a batch that stops in between and runs again still knows them.
+    """
+    by_week, noted = f"{target}_weeks", f"{target}_months"
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         weeks, snapshot = _snapshot_of_weeks(spark, batch, search_landing, details_landing)
         if not weeks:
             return
-        months = months_of(_table_or_none(spark, by_week, T_HISTORY), weeks)
+        shown = _rows_of(spark, by_week).where(F.col(WEEK).isin(weeks)).select(REVIEW_MONTH).distinct()
+        shown.withColumn("batch", F.lit(batch_id)).coalesce(1).write.mode("append").parquet(noted)
         rows = snapshot.select(*schemas.FACT_COLUMNS, WEEK).distinct()
-        _overwrite_weeks(rows.withColumn(REVIEW_MONTH, month_start("review_date")), by_week)
-        stored = _table_or_none(spark, by_week, T_HISTORY)
-        if stored is not None:
-            touched = _month_filter(months | months_of(stored, weeks))
-            _write_months(history_of(stored.where(touched), touched), target)
+        _overwrite(rows.withColumn(REVIEW_MONTH, month_start("review_date")), by_week, WEEK, weeks)
+        stored = _rows_of(spark, by_week)
+        before = spark.read.schema(f"{REVIEW_MONTH} date, batch long").parquet(noted).where(F.col("batch") == batch_id)
+        months = [r[0] for r in before.select(REVIEW_MONTH).union(
+            stored.where(F.col(WEEK).isin(weeks)).select(REVIEW_MONTH)).distinct().collect()]
+        month = F.col(REVIEW_MONTH)
+        touched = month.isin([m for m in months if m is not None]) | (month.isNull() & F.lit(None in months))
+        _overwrite(history_of(stored.where(touched), touched).select(*schemas.FACT_COLUMNS, REVIEW_MONTH),
+                   target, REVIEW_MONTH, months)
 
     _run(touched_weeks(spark, search_landing, details_landing, max_files)
          .writeStream.foreachBatch(merge), checkpoint)
 
 
-def _write_months(history: DataFrame, target: str) -> None:
-    (history.select(*schemas.FACT_COLUMNS, REVIEW_MONTH).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(REVIEW_MONTH).parquet(target))
-
-
 def stream_review_history(spark: SparkSession, search_landing: str, details_landing: str,
                           target: str, checkpoint: str, max_files: int | None = 1) -> None:
     """Maintain a review history that holds each distinct row of the weekly snapshots once."""
     _stream_months(spark, search_landing, details_landing, target, checkpoint, max_files,
-                   lambda weekly, _months: weekly.drop(WEEK).distinct())
+                   lambda weekly, _months: weekly.select(*schemas.FACT_COLUMNS, REVIEW_MONTH).distinct())
 
 
 def stream_review_history_keyed(spark: SparkSession, old: DataFrame, search_landing: str,
@@ -232,11 +233,11 @@ def stream_review_history_keyed(spark: SparkSession, old: DataFrame, search_land
     so a month's history depends on that month alone.
     """
     old = old.select(*schemas.FACT_COLUMNS).withColumn(REVIEW_MONTH, month_start("review_date"))
-    if _table_or_none(spark, target, T_HISTORY) is None:
-        _write_months(old.distinct(), target)
+    if stored_table(spark, target, T_HISTORY) is None:
+        _overwrite(old.distinct(), target, REVIEW_MONTH, [])
     order = [WEEK, "avg_rating", "num_of_reviews", "review_rating"]
     _stream_months(spark, search_landing, details_landing, target, checkpoint, max_files,
-                   lambda weekly, months: upsert_history(old.where(months), weekly, REVIEW_KEY, order))
+                   lambda weekly, months: upsert_history(old.where(months), weekly.drop(MARKER), REVIEW_KEY, order))
 
 
 def delivery_stream(spark: SparkSession, landing: str, max_files: int | None = 1) -> DataFrame:
@@ -264,16 +265,10 @@ def stream_stadium_dimension(spark: SparkSession, landing: str, target: str,
          checkpoint)
 
 
-def read_delivery_files(spark: SparkSession, landing: str) -> DataFrame:
-    """Batch read of landed deliveries, in the same layout as the stream."""
-    return read_csv(spark, landing, DELIVERY_CSV).withColumn(
-        "delivery", F.col("_metadata.file_path"))
-
-
-REVIEW_MONTH = "review_month"
+REVIEW_MONTH, MARKER = "review_month", "is_marker"
 T_HISTORY = T.StructType([*schemas.REVIEW_FACT.fields,
                           T.StructField(REVIEW_MONTH, T.DateType()),
-                          T.StructField(WEEK, T.DateType())])
+                          T.StructField(WEEK, T.DateType()), T.StructField(MARKER, T.BooleanType())])
 
 # A delivery file: the feed's columns without the file name, which is the delivery.
 DELIVERY_CSV = T.StructType(

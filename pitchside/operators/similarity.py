@@ -22,8 +22,8 @@ ship_by_value(__name__)
 
 
 def candidate_order() -> list:
-    """Lowest gmap_id first; among rows of one gmap_id, smallest rating, count and url."""
-    return [("gmap_id", "nulls_last"), "avg_rating", "num_of_reviews", "url"]
+    """Lowest gmap_id first; among rows of one gmap_id, smallest rating, count, url and categories."""
+    return [("gmap_id", "nulls_last"), "avg_rating", "num_of_reviews", "url", "category"]
 
 
 def candidates(places: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def candidates(places: DataFrame) -> DataFrame:
     similarity features: rating and count (null as 0) and distinct labels.
 
     A place listed twice under one gmap_id (a changed rating or count) keeps
-    the row with the smallest (avg_rating, num_of_reviews), nulls first.
+    the row with the smallest (avg_rating, num_of_reviews, url, category), nulls first.
     """
     firsts = keep_first(places.where(F.col("stadium").isNotNull() & F.col("name").isNotNull()),
                         ["stadium", "name"], candidate_order())

@@ -12,6 +12,8 @@ nothing is broadcast.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,14 +112,17 @@ def within_radius(points: DataFrame, anchors: DataFrame, km: float = 10.0,
         return (points.withColumn("_m", F.explode(near))
                 .select("*", "_m.anchor_id", "_m.stadium", "_m.distance_km").drop("_m"))
     # The circle lies inside the box widened by 2%, so the grid join on the
-    # widened box finds every candidate; the exact distance decides.
+    # widened box finds every candidate; the exact distance decides. Boxes are
+    # laid out a turn to the west and to the east as well, to cross 180°.
     wide = km * 1.02
     cell = 2 * wide / KM_PER_DEGREE
+    turned = (anchors.withColumn("_a_lng", F.col("lng"))
+              .withColumn("lng", F.explode(F.array(*[F.col("lng") + turn for turn in (-360.0, 0.0, 360.0)]))))
     cells = _anchor_cells(
-        anchors, F.lit(wide / KM_PER_DEGREE),
-        F.lit(wide) / (KM_PER_DEGREE * F.cos(F.radians("lat"))), cell)
+        turned, F.lit(wide / KM_PER_DEGREE),
+        F.least(F.lit(wide) / (KM_PER_DEGREE * F.abs(F.cos(F.radians("lat")))), F.lit(180.0)), cell)
     cells = cells.select("_c_lat", "_c_lng", "anchor_id", F.col("name").alias("stadium"),
-                         F.col("lat").alias("_a_lat"), F.col("lng").alias("_a_lng"))
+                         F.col("lat").alias("_a_lat"), "_a_lng").distinct()
     keyed = (points.withColumn("_c_lat", F.floor(p_lat / cell))
              .withColumn("_c_lng", F.floor(p_lng / cell)))
     pairs = keyed.join(cells, ["_c_lat", "_c_lng"], "inner").drop("_c_lat", "_c_lng")
@@ -182,52 +187,62 @@ def _edge_bound_km(lat: Column, lng: Column, cell: float) -> Column:
     return F.least(km_lat, km_lng)
 
 
-def _nearest_by_grid(points: DataFrame, anchors: DataFrame, lat: str, lng: str) -> DataFrame:
-    """Exact nearest anchor for anchor lists too large to inline.
-
-    Distinct locations are matched with anchors in the 3×3 block of grid
-    cells around them (anchors are copied across the antimeridian). A
-    location is settled when its best candidate is closer than any point
-    outside the block can be; the others retry with cells four times wider.
-    With 256° cells every block holds every anchor, so the search ends
-    there. Pending locations are checkpointed between rounds.
+def _turned(targets: DataFrame, cell: float) -> DataFrame:
+    """Targets near 180° once more on its other side, so that blocks of cells reach across it."""
+    turned = F.explode(F.array(*[F.col("_t_lng") + turn for turn in (-360.0, 0.0, 360.0)]))
+    return targets.withColumn("_t_lng_s", turned).where(F.abs("_t_lng_s") <= 180 + 2 * cell)
+
+
+def nearest_targets(locations: DataFrame, targets: DataFrame, keys: list[str], tag: list[str],
+                    start_deg: float = GRID_START_DEG) -> DataFrame:
+    """Exact nearest target of each location among those with equal ``keys``, whatever their number.
+
+    ``locations`` has distinct ``keys``, ``_lat`` and ``_lng``; ``targets`` has ``keys``, ``_t_lat``, ``_t_lng``
+    and the ``tag`` columns, which are returned with ``distance_km`` and decide between equal distances.
+    Coordinates aren't null. Locations without a target of their keys give no row.
+
+    Locations meet the targets in the 3×3 block of grid cells around them. A location is settled when its best
+    candidate is closer than any point outside the block can be; the others retry with cells four times wider,
+    until a block holds every target. So a key with very many targets is spread over as many cells as they lie
+    in. Pending locations are checkpointed between the steps.
     """
     from pitchside.session import ensure_checkpoint_dir
 
-    ensure_checkpoint_dir(points.sparkSession)
-    p_lat, p_lng = _point(lat, lng)
-    locs = (points.select(p_lat.alias("_lat"), p_lng.alias("_lng"))
-            .where(F.col("_lat").isNotNull() & F.col("_lng").isNotNull()).dropDuplicates())
-    a = anchors.select("anchor_id", F.col("name").alias("stadium"),
-                       F.col("lat").alias("_a_lat"), F.col("lng").alias("_a_lng"))
-    a = (a.withColumn("_shift", F.explode(F.array(F.lit(-360.0), F.lit(0.0), F.lit(360.0))))
-         .withColumn("_a_lng_s", F.col("_a_lng") + F.col("_shift")))
-    settled, pending, cell = [], locs.checkpoint(), GRID_START_DEG
-    while True:
-        near = (a.withColumn("_di", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
-                .withColumn("_dj", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
-                .withColumn("_ci", F.floor(F.col("_a_lat") / cell) + F.col("_di"))
-                .withColumn("_cj", F.floor(F.col("_a_lng_s") / cell) + F.col("_dj")))
-        keyed = pending.withColumn("_ci", F.floor(F.col("_lat") / cell)) \
-            .withColumn("_cj", F.floor(F.col("_lng") / cell))
-        dist = haversine_km("_lat", "_lng", "_a_lat", "_a_lng")
-        cand = keyed.join(near, ["_ci", "_cj"]).groupBy("_lat", "_lng").agg(
-            F.min(F.struct(dist.alias("d"), F.col("anchor_id"), F.col("stadium"))).alias("_best"))
-        done = cand.where(F.col("_best.d") < _edge_bound_km(F.col("_lat"), F.col("_lng"), cell))
-        settled.append(done)
+    ensure_checkpoint_dir(locations.sparkSession)
+    place, found, cell = [*keys, "_lat", "_lng"], [], start_deg
+    # A location whose keys have no target at all would stay pending to the end.
+    pending = (locations.join(targets.select(*keys).distinct(), keys, "left_semi") if keys else locations).checkpoint()
+    around = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    while not pending.isEmpty():
+        wanted = targets.join(pending.select(*keys).distinct(), keys, "left_semi") if keys else targets
+        near = (_turned(wanted, cell).withColumn("_di", F.explode(around)).withColumn("_dj", F.explode(around))
+                .withColumn("_ci", F.floor(F.col("_t_lat") / cell) + F.col("_di"))
+                .withColumn("_cj", F.floor(F.col("_t_lng_s") / cell) + F.col("_dj")))
+        keyed = (pending.withColumn("_ci", F.floor(F.col("_lat") / cell))
+                 .withColumn("_cj", F.floor(F.col("_lng") / cell)))
+        best = keyed.join(near, [*keys, "_ci", "_cj"]).groupBy(*place).agg(F.min(F.struct(
+            haversine_km("_lat", "_lng", "_t_lat", "_t_lng").alias("distance_km"), *tag)).alias("_best"))
+        # Settled rows are read again by the next step, so they are kept rather than computed twice.
+        done = best.where((F.col("_best.distance_km") < _edge_bound_km(F.col("_lat"), F.col("_lng"), cell))
+                          | F.lit(cell >= 256)).checkpoint()
+        found.append(done)
         if cell >= 256:
             break
-        pending = pending.join(done.select("_lat", "_lng"), ["_lat", "_lng"], "left_anti") \
-            .checkpoint()
-        if pending.isEmpty():
-            break
+        matches = [F.col(f"p.{c}") == F.col(f"d.{c}") for c in place]
+        pending = pending.alias("p").join(done.alias("d"), matches, "left_anti").checkpoint()
         cell *= 4
-    found = settled[0]
-    for more in settled[1:]:
-        found = found.unionByName(more)
+    if not found:
+        found = [locations.limit(0).crossJoin(targets.limit(0).select(F.struct(F.lit(0.0).alias("distance_km"), *tag).alias("_best")))]
+    return reduce(DataFrame.unionByName, found).select(*place, "_best.*")
+
+
+def _nearest_by_grid(points: DataFrame, anchors: DataFrame, lat: str, lng: str) -> DataFrame:
+    """Exact nearest anchor for anchor lists too large to inline."""
+    p_lat, p_lng = _point(lat, lng)
+    locations = (points.select(p_lat.alias("_lat"), p_lng.alias("_lng"))
+                 .where(F.col("_lat").isNotNull() & F.col("_lng").isNotNull()).dropDuplicates())
+    targets = anchors.select("anchor_id", F.col("name").alias("stadium"), F.col("lat").alias("_t_lat"), F.col("lng").alias("_t_lng"))
+    found = nearest_targets(locations, targets, [], ["anchor_id", "stadium"])
     tagged = points.withColumn("_lat", p_lat).withColumn("_lng", p_lng)
-    out = tagged.join(found, ["_lat", "_lng"], "left")
-    return (out.withColumn("anchor_id", F.col("_best.anchor_id"))
-            .withColumn("stadium", F.col("_best.stadium"))
-            .withColumn("distance_km", F.col("_best.d"))
-            .drop("_best", "_lat", "_lng"))
+    return (tagged.join(found, ["_lat", "_lng"], "left")
+            .select(*points.columns, "anchor_id", "stadium", "distance_km"))

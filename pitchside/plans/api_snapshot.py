@@ -235,13 +235,13 @@ SELECT min(snapshot_week) AS first_week, stadium, gmap_id,
 FROM weekly GROUP BY stadium, gmap_id, review_author, review_date, review_text, review_rating
 """)
 
-_DETAILS_PARSED_SQL = f"""
+DETAILS_PARSED_SQL = f"""
 SELECT response_id, place_id,
        CASE WHEN json_valid(body) THEN json_transform(body, '{_DETAIL_JSON}') END AS b
 FROM detail_responses"""
 
 FLATTEN_API_REVIEWS_SQL = f"""
-WITH p AS ({_DETAILS_PARSED_SQL})
+WITH p AS ({DETAILS_PARSED_SQL})
 SELECT response_id, CAST(pos - 1 AS INTEGER) AS review_pos, place_id, rv.author_name AS author_name,
        rv.rating AS rating, rv.text AS text, rv.time AS time,
        {_epoch_date_sql('rv.time')} AS review_date
@@ -254,7 +254,7 @@ FROM p WHERE b.result IS NOT NULL AND (b.result.reviews IS NULL OR len(b.result.
 """
 
 API_REVIEW_DATES_SQL = f"""
-WITH p AS ({_DETAILS_PARSED_SQL})
+WITH p AS ({DETAILS_PARSED_SQL})
 SELECT t AS time, {_epoch_date_sql('t')} AS review_date, count(*) AS shown
 FROM (SELECT unnest(b.result.reviews).time AS t FROM p)
 GROUP BY t

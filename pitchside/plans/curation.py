@@ -24,7 +24,7 @@ from pitchside.sources.files import (append_table, read_csv, read_parquet_table,
                                      replace_table, write_csv, write_jsonl)
 
 
-def _haversine_sql(lat1: str, lng1: str, lat2: str, lng2: str) -> str:
+def haversine_sql(lat1: str, lng1: str, lat2: str, lng2: str) -> str:
     a = (f"pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * "
          f"cos(radians({lat2})) * pow(sin((radians({lng2}) - radians({lng1})) / 2), 2)")
     return f"2 * 6371.0 * atan2(sqrt({a}), sqrt(1 - ({a})))"
@@ -55,7 +55,7 @@ WITH p AS (
     WHERE EXISTS (SELECT 1 FROM anchor_list a WHERE {BOX_SQL}))
 ), ranked AS (
   SELECT b.*, a.anchor_id, a.name AS stadium,
-         {_haversine_sql('b.latitude', 'b.longitude', 'a.lat', 'a.lng')} AS distance_km
+         {haversine_sql('b.latitude', 'b.longitude', 'a.lat', 'a.lng')} AS distance_km
   FROM boxed b, anchor_list a
 )
 SELECT gmap_id, name, address, latitude, longitude, category, avg_rating, num_of_reviews, url,
@@ -119,7 +119,7 @@ SELECT DISTINCT gmap_id, latitude, longitude FROM place_dump
 NEAREST_STADIUM_SQL = f"""
 WITH pts AS ({_DISTINCT_POINTS_SQL}), ranked AS (
   SELECT p.gmap_id, p.latitude, p.longitude, a.anchor_id, a.name AS stadium,
-         {_haversine_sql('p.latitude', 'p.longitude', 'a.lat', 'a.lng')} AS distance_km
+         {haversine_sql('p.latitude', 'p.longitude', 'a.lat', 'a.lng')} AS distance_km
   FROM pts p, anchor_list a
   WHERE p.latitude IS NOT NULL AND p.longitude IS NOT NULL
     AND NOT isnan(p.latitude) AND NOT isnan(p.longitude)
@@ -135,7 +135,7 @@ WHERE latitude IS NULL OR longitude IS NULL OR isnan(latitude) OR isnan(longitud
 PLACES_WITHIN_RADIUS_SQL = f"""
 WITH pts AS ({_DISTINCT_POINTS_SQL}), d AS (
   SELECT p.gmap_id, p.latitude, p.longitude, a.anchor_id, a.name AS stadium,
-         {_haversine_sql('p.latitude', 'p.longitude', 'a.lat', 'a.lng')} AS distance_km
+         {haversine_sql('p.latitude', 'p.longitude', 'a.lat', 'a.lng')} AS distance_km
   FROM pts p, anchor_list a
   WHERE p.latitude IS NOT NULL AND p.longitude IS NOT NULL
     AND NOT isnan(p.latitude) AND NOT isnan(p.longitude)

@@ -184,7 +184,8 @@ SELECT stadium, name, gmap_id, avg_rating, url, coalesce(avg_rating, 0.0) AS r,
        coalesce(list_distinct(list_filter(category, lambda x: x IS NOT NULL)), []) AS labels
 FROM curated_places WHERE stadium IS NOT NULL AND name IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY stadium, name ORDER BY gmap_id NULLS LAST,
-                           avg_rating NULLS FIRST, num_of_reviews NULLS FIRST, url NULLS FIRST) = 1
+                           avg_rating NULLS FIRST, num_of_reviews NULLS FIRST, url NULLS FIRST,
+                           category NULLS FIRST) = 1
 """
 
 _P = {"curated_places": CURATION_CTES["curated_places"]}

@@ -133,6 +133,42 @@ def test_grid_fallback_equals_inline_box_test(spark, monkeypatch):
     assert inline_r == grid_r and inline_r
 
 
+@pytest.mark.parametrize("inline", [1000, 0])
+def test_radius_reaches_across_the_date_line_and_the_pole(spark, monkeypatch, inline):
+    monkeypatch.setattr(spatial, "MAX_INLINE_ANCHORS", inline)
+    anchors = spark.createDataFrame([(0, "Date line", -17.0, 179.99), (1, "Other side", -17.0, -179.99), (2, "Pole", 90.0, 0.0)],
+                                    "anchor_id long, name string, lat double, lng double")
+    points = spark.createDataFrame([("a", -17.0, -179.98), ("b", -17.0, 179.95), ("c", 89.95, 170.0), ("d", -17.0, 179.5)],
+                                   "id string, latitude double, longitude double")
+    got = sorted((r["id"], r["anchor_id"]) for r in spatial.within_radius(points, anchors, 10.0).collect())
+    assert got == [("a", 0), ("a", 1), ("b", 0), ("b", 1), ("c", 2)]
+
+
+def test_nearest_of_the_same_name_equals_brute_force(spark):
+    """One name has most places; distant branches, both sides of 180°, equal distances and unmatched names."""
+    draw = np.random.default_rng(8)
+    spots = [("chain", float(draw.uniform(30, 31)), float(draw.uniform(-90, -89))) for _ in range(400)]
+    spots += [("far", -80.0, 10.0), ("line", 0.0, -179.9), ("line", 0.0, 170.0), ("twin", 1.0, 1.0), ("twin", 1.0, 1.0)]
+    targets = spark.createDataFrame([(k, y, x, i) for i, (k, y, x) in enumerate(spots)], "k string, _t_lat double, _t_lng double, id int")
+    asked = [("chain", float(draw.uniform(28, 33)), float(draw.uniform(-92, -87))) for _ in range(60)]
+    asked += [("far", 70.0, -170.0), ("line", 0.0, 179.9), ("twin", 2.0, 2.0), ("nobody", 0.0, 0.0), ("chain", -30.0, 90.0)]
+    found = spatial.nearest_targets(spark.createDataFrame(asked, "k string, _lat double, _lng double"), targets, ["k"], ["id"], 0.25)
+
+    def km(a, b):
+        (y, x), (v, u) = np.radians(a), np.radians(b)
+        return 2 * 6371 * np.arcsin(np.sqrt(np.sin((v - y) / 2) ** 2 + np.cos(y) * np.cos(v) * np.sin((u - x) / 2) ** 2))
+
+    expected = {(k, y, x): min((km((y, x), s[1:]), i) for i, s in enumerate(spots) if s[0] == k)[1] for k, y, x in asked if k != "nobody"}
+    assert {(r["k"], r["_lat"], r["_lng"]): r["id"] for r in found.collect()} == expected
+
+
+def test_equal_candidates_are_told_apart_by_their_categories(spark):
+    rows = [("S", "p", "g", 4.0, 2, "u", c) for c in (["b"], ["a", "z"], ["a", "c"])]
+    places = spark.createDataFrame(rows, "stadium string, name string, gmap_id string, avg_rating double, num_of_reviews long, "
+                                         "url string, category array<string>").withColumn("address", F.rand(1))
+    assert [sorted(r["_labels"]) for r in similarity.candidates(places.select("address", *places.columns[:-1])).collect()] == [["a", "c"]]
+
+
 def test_stadium_dimension_keeps_first_line_per_team(spark):
     # Made-up delivery rows for the test.
     rows = [(1, " RIVER FC ", "S1", "a", "Town", "1.0", "2.0", "100"),

@@ -3,7 +3,8 @@ learns from, keyword search and the sampling and splitting of those rows."""
 
 from __future__ import annotations
 
-import math
+from bisect import bisect_left
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,12 @@ def first_stadium(places: DataFrame) -> str | None:
     return row[0] if row else None
 
 
+def first_reviewed_stadium(spark: SparkSession, base_dir: str) -> str | None:
+    """The alphabetically first stadium near which some place has a review; no review text is read."""
+    reviewed = table(spark, base_dir, "review_dump").select("gmap_id")
+    return first_stadium(places_of(spark, base_dir).join(reviewed, "gmap_id", "left_semi"))
+
+
 def place_mean_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per stadium and place name: mean rating, mean review count and places."""
     p = places_of(spark, base_dir).where(
@@ -109,7 +116,7 @@ def keyword_search_reviews(spark: SparkSession, base_dir: str, keyword: str = DE
                            stadium: str | None = None) -> DataFrame:
     """Review rows at a stadium whose categories or text mention a keyword."""
     rows = knn_rows_of(spark, base_dir)
-    stadium = stadium or first_stadium(rows)
+    stadium = stadium or first_reviewed_stadium(spark, base_dir)
     return matching_rows(rows, keyword, stadium or "").select(
         "stadium", "name", "gmap_id", "avg_rating", "num_of_reviews", "url", "category",
         "review_text")
@@ -126,7 +133,7 @@ def recommend_by_keyword(spark: SparkSession, base_dir: str, keyword: str = DEFA
     matches, which is computed directly.
     """
     rows = knn_rows_of(spark, base_dir)
-    stadium = stadium or first_stadium(rows)
+    stadium = stadium or first_reviewed_stadium(spark, base_dir)
     matches = matching_rows(rows, keyword, stadium or "").select(
         "name", "avg_rating", "url").dropDuplicates()
     return top_k(matches, ["avg_rating"], k, ascending=[False], tie_breaks=["name", "url"]) \
@@ -137,24 +144,17 @@ def sample_rows(rows: DataFrame, n: int, seed: int) -> DataFrame:
     """A uniform sample of at most n rows without replacement, fixed by seed.
 
     Each row gets a pseudo-random 64-bit key from a hash of its content and
-    the seed, and the n smallest keys are kept. Keys are uniform, so a
-    threshold admitting n plus a few standard deviations of rows is computed
-    from the row count; the rows under it (checked to be at least n, else
-    the margin widens) are the only ones sorted, so no task ever merges the
-    per-partition top n of every partition.
+    the seed, and the n smallest keys are kept. Counts of the keys' 4,096 equal
+    ranges tell up to which one they lie, so only little more than n rows are
+    sorted, and no task merges the first n of every partition.
     """
     keyed = rows.withColumn("_u", F.xxhash64(F.lit(seed), *[F.col(c) for c in rows.columns]))
-    total = rows.count()
-    if total <= n:
+    part = F.shiftright("_u", 52)
+    sizes = keyed.groupBy(part.alias("part")).count().orderBy("part").collect()
+    reached = [*accumulate(r["count"] for r in sizes)]
+    if not reached or reached[-1] <= n:
         return rows
-    margin = 6.0
-    while True:
-        share = min(1.0, (n + margin * math.sqrt(n) + 16) / total)
-        threshold = -(2 ** 63) + int(share * 2.0 ** 64)
-        under = keyed.where(F.col("_u") < F.lit(threshold)) if share < 1.0 else keyed
-        if share >= 1.0 or under.count() >= n:
-            return under.orderBy("_u").limit(n).drop("_u")
-        margin *= 2
+    return keyed.where(part <= sizes[bisect_left(reached, n)]["part"]).orderBy("_u").limit(n).drop("_u")
 
 
 def sample_reviews(spark: SparkSession, base_dir: str, n: int = SAMPLE_ROWS,

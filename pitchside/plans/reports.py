@@ -368,9 +368,9 @@ def complaint_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     reviews = (facts_of(spark, base_dir).select(*review)
                .where(F.col("review_rating").between(1, 5) & (F.col("review_text") != "SinDato")
                       & F.col("review_text").rlike(r"[^\s\p{Z}]"))
-               .distinct()
-               .select("stadium", (F.col("review_rating") <= 2).alias("negative"), F.array_distinct(
-                   dictionary_terms(F.col("review_text"), table(spark, base_dir, "word_forms"))).alias("terms")))
+               .distinct())
+    reviews = dictionary_terms(reviews, "review_text", table(spark, base_dir, "word_forms")).select(
+        "stadium", (F.col("review_rating") <= 2).alias("negative"), F.array_distinct("terms").alias("terms"))
 
     def counts(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.groupBy(*keys).agg(F.count_if("negative").alias("negative_reviews"),

@@ -1,6 +1,9 @@
 """The neighbour model's pieces against brute force on small made-up rows."""
 
+import hashlib
 import math
+import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -100,12 +103,11 @@ def test_dictionary_terms(spark):
     forms = spark.createDataFrame([("the", True, None), ("geese", False, "goose"), ("fine", False, None)],
                                   "word string, stop boolean, lemma string")
     df = spark.createDataFrame([("The GEESE, a well-known x 7up fine!",), (None,)], "t string")
-    assert [r[0] for r in df.select(text.dictionary_terms(F.col("t"), forms)).collect()] == [["goose", "7up", "fine"], []]
+    assert {r["t"]: r["terms"] for r in text.dictionary_terms(df, "t", forms).collect()} == {
+        "The GEESE, a well-known x 7up fine!": ["goose", "7up", "fine"], None: []}
 
 
 def test_bootstrap_interval_within_tolerance(spark, data_root):
-    import os
-
     base = os.path.join(data_root, "sf0.001")
     got = {r["season"]: r for r in mean_attendance_by_season(spark, base).collect()}
     from pitchside.plans.stadiums import attendance_of
@@ -124,3 +126,76 @@ def test_bootstrap_interval_within_tolerance(spark, data_root):
         assert abs(r["ci_low"] - lo) <= tol and abs(r["ci_high"] - hi) <= tol
         assert r["ci_low"] <= r["mean"] <= r["ci_high"]
     assert Counter(len(v) for v in values.values())
+
+
+def brute_force_neighbours(facts, forms, k=5):
+    """The held-out search in plain Python: dictionary terms, TF-IDF of the training reviews, all distances."""
+    listed = {r["word"]: r for r in forms}
+
+    def terms(words):
+        runs = re.findall(r"(?:[^\W_]|-)+", (words or "").lower())
+        found = [r for r in runs if "-" not in r and not (r in listed and listed[r]["stop"])]
+        return [t for t in (listed[r]["lemma"] or r if r in listed else r for r in found) if len(t) > 1]
+
+    rows = [r for r in facts if r["gmap_id"] is not None]
+    held = [int(hashlib.md5(r["gmap_id"].encode()).hexdigest()[:8], 16) % 5 == 0 for r in rows]
+    index = [r for r, h in zip(rows, held) if not h]
+    queries = sorted({(r["gmap_id"], r["num_of_reviews"], r["avg_rating"], r["review_text"]) for r, h in zip(rows, held) if h}, key=repr)
+    counted = [Counter(terms(r["review_text"])) for r in index]
+    total, docs = sum(counted, Counter()), Counter(t for c in counted for t in c)
+    vocabulary = {t: i for i, t in enumerate(sorted(total, key=lambda t: (-total[t], t))[:1000])}
+    idf = np.array([math.log((1 + len(index)) / (1 + docs[t])) + 1 for t in vocabulary])
+    numbers = np.array([[r["num_of_reviews"], r["avg_rating"]] for r in index], dtype=float)
+    mean, scale = numbers.mean(axis=0), numbers.std(axis=0)
+    scale[scale == 0] = 1
+
+    def vector(text, *numbers):
+        v = np.zeros(len(vocabulary))
+        for t, n in Counter(terms(text)).items():
+            if t in vocabulary:
+                v[vocabulary[t]] = n
+        v *= idf
+        return np.append(v / (np.linalg.norm(v) or 1), (np.array(numbers) - mean) / scale)
+
+    vectors = np.array([vector(r["review_text"], r["num_of_reviews"], r["avg_rating"]) for r in index])
+    expected = {}
+    for q in queries:
+        away = np.round(np.sqrt(((vectors - vector(q[3], q[1], q[2])) ** 2).sum(axis=1)), 5)
+        expected[q] = sorted(zip(away.tolist(), (r["gmap_id"] for r in index)))[:k]
+    return expected
+
+
+@pytest.mark.parametrize("cell_rows", [256, 40])
+def test_holdout_neighbours_equal_brute_force(spark, data_root, monkeypatch, cell_rows):
+    from pitchside.operators import pivots
+    from pitchside.plans import common
+    from pitchside.plans import knn as jobs
+
+    monkeypatch.setattr(pivots, "CELL_ROWS", cell_rows)
+    base = os.path.join(data_root, "odd")
+    expected = brute_force_neighbours(common.facts_of(spark, base).collect(), common.table(spark, base, "word_forms").collect())
+    found = {}
+    for r in jobs.knn_neighbours_holdout(spark, base).orderBy("rank").collect():
+        found.setdefault((r["gmap_id"], r["num_of_reviews"], r["avg_rating"], r["review_text"]), []).append((r["distance"], r["neighbour_gmap_id"]))
+    assert found.keys() == expected.keys() and len(found) > 50
+    for query, rows in expected.items():
+        assert [d for d, _ in found[query]] == pytest.approx([d for d, _ in rows], abs=1.1e-5)
+    # A distance on the edge of rounding may order two places differently.
+    assert sum(found[q] != rows for q, rows in expected.items()) <= 0.01 * len(expected)
+
+
+def test_approximate_neighbours_keep_their_recall(spark, data_root):
+    from pitchside.plans import knn as jobs
+
+    row = jobs.approx_review_neighbours_quality(spark, os.path.join(data_root, "odd")).first()
+    assert row["queries"] > 50 and row["slots"] == 5 * row["queries"] and 0.9 <= row["recall"] == row["hits"] / row["slots"] <= 1
+
+
+@pytest.mark.parametrize("rows", [0, 3])
+def test_an_index_smaller_than_k(spark, rows):
+    schema = "row_id long, features array<struct<i:int,v:double>>"
+    index = spark.createDataFrame([(i, [(0, float(i))]) for i in range(rows)], schema)
+    asked = spark.createDataFrame([(9, [(0, 0.9)]), (10, [])], schema)
+    for search in (knn.nearest, knn.approx_nearest):
+        found = sorted((r["row_id"], r["rank"], r["other_row_id"]) for r in search(asked, index, 5, 1).collect())
+        assert found == ([] if not rows else [(9, 1, 1), (9, 2, 0), (9, 3, 2), (10, 1, 0), (10, 2, 1), (10, 3, 2)])

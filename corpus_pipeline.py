@@ -1,7 +1,8 @@
 """From raw documents to training shards.
 
-Each stage gets the documents that its predecessor kept and returns the
-documents it keeps, in the same columns; the last one adds the shard.
+Each stage gets the documents that its predecessor kept, read from Parquet, and
+returns the documents it keeps, in the same columns; the last one adds the shard.
+Null and empty texts are kept, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -35,13 +36,19 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Every document at least once; documents of small sources up to twice."""
-    return mixing.mix_sources(docs, max_passes=2.0).select(*docs.columns)
+    """Every document at least once; documents of small sources up to twice.
+
+    The rows come in the order of the mix, which the stored files keep.
+    """
+    mixed = mixing.mix_sources(docs, max_passes=2.0)
+    return mixed.orderBy(mixed.columns[-1]).select(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Eight contiguous shards of near-equal bytes."""
-    return sharding.with_byte_shard(docs, 8)
+    """Eight shards of near-equal bytes, each a stretch of the stored order, so each has the whole mix."""
+    place = free_name(docs, "place")
+    stored = docs.withColumn(place, F.concat("_metadata.file_name", F.lpad(F.col("_metadata.row_index").cast("string"), 12, "0")))
+    return sharding.with_byte_shard(stored, 8, id_col=place).drop(place)
 
 
 STAGES = [

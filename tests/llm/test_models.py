@@ -100,3 +100,22 @@ def test_pipeline_keeps_the_columns_and_only_input_rows(shards):
     assert found.select(docs.columns).join(docs, [c for c in docs.columns], "left_anti").count() == 0
     assert docs.count() * 0.5 < found.select("doc_id").distinct().count() < docs.count()
     assert found.agg(F.count_distinct("shard")).first()[0] == 8
+
+
+def test_shards_follow_the_mix(shards):
+    """Two readings of a document lie apart, and a source has its share in every shard."""
+    _, found = shards
+    twice = found.groupBy("doc_id").agg(F.count("*").alias("n"), F.count_distinct("shard").alias("shards")).where("n = 2")
+    assert twice.count() > 20 and twice.where("shards = 2").count() > 0.6 * twice.count()
+    sizes = [r["bytes"] for r in found.groupBy("shard").agg(F.sum(F.octet_length("text")).alias("bytes")).collect()]
+    assert max(sizes) - min(sizes) <= 2 * found.agg(F.max(F.octet_length("text"))).first()[0]
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None, "en", None, None), (2, "", None, "web", 0), (3, "a b", "en", "web", 3)]])
+def test_stages_keep_empty_texts_and_tables(spark, tmp_path, rows):
+    kinds = {"documents": "doc_id long, text string, lang string, source string, n_chars long",
+             "labels": "doc_id long, quality int, toxic int", "benchmark": "item_id long, text string"}
+    for name, schema in kinds.items():
+        spark.createDataFrame(rows if name == "documents" else [], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path))
+    assert sorted({r["doc_id"] for r in found.collect()}) == [r[0] for r in rows]

@@ -9,7 +9,7 @@ VECTORS = "vec_id long, embedding array<float>, label int, score string"
 
 
 def brute_force(rows, anchors, scale=256):
-    """The contract in plain words: all products, sorted, and the window of each positive."""
+    """The rule in plain words: all products, sorted, and the window of each positive."""
     known = [(i, np.floor(scale * np.array(v, dtype=np.float64)), y) for i, v, y, _ in rows]
     found = set()
     for anchor, vector, label in known:

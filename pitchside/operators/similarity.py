@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.shipping import ship_by_value
 from pitchside.operators.blocked_topk import blocked_top_k
+from pitchside.operators.pivots import checkpointed
 from pitchside.operators.relational import keep_first, top_k
 
 ship_by_value(__name__)
 
-
+MAX_BANDS = 256
 
 def candidate_order() -> list:
     """Lowest gmap_id first; among rows of one gmap_id, smallest rating, count, url and categories."""
@@ -101,13 +102,63 @@ def similar_to(cands: DataFrame, stadium: str, name: str, k: int = 5) -> DataFra
     return ranked.select("name", "avg_rating", "url", "stadium", "score", "rank")
 
 
-def similar_all(cands: DataFrame, k: int = 5, block_size: int = 512) -> DataFrame:
-    """For every candidate, its k most similar other candidates of the same stadium."""
-    items = cands.select("stadium", "name", "_r", "_n", "_labels")
-    top = blocked_top_k(items, items, ["stadium"], "name", k, cosine_block,
-                        higher_is_better=True, out_schema_extra="", block_size=block_size)
-    return top.select("stadium", "name", "rank", F.col("other_name").alias("similar_name"),
-                      "score")
+def similar_all(cands: DataFrame, k: int = 5, block_size: int = 512, band_rows: int = 256) -> DataFrame:
+    """For every candidate, its k most similar other candidates of the same stadium.
+
+    The angle between the review count and the rest of a vector bounds the score:
+    two places score at most the cosine of the difference of their angles. A stadium's
+    places are dealt into bands of about ``band_rows`` by angle. A place is compared with its
+    own band first, and then only with the bands that can still hold one of its best k.
+    """
+    items = checkpointed(_with_bands(cands.select("stadium", "name", "_r", "_n", "_labels"), band_rows))
+    vectors, zeros = items.where("_band >= 0"), items.where("_band < 0")
+    # A zero vector scores 0 against everything, so only the names decide and k of them are enough.
+    index = vectors.unionByName(top_k(zeros, ["name"], k, per=["stadium"]).drop("rank"))
+
+    def compare(queries: DataFrame) -> DataFrame:
+        return blocked_top_k(queries.select("stadium", "_band", "name", "_r", "_n", "_labels"), index.drop("_angle"),
+                             ["stadium", "_band"], "name", k, cosine_block, higher_is_better=True, out_schema_extra="",
+                             block_size=block_size).select("stadium", "name", "other_name", "score")
+
+    own = checkpointed(compare(vectors))
+    limits = own.groupBy("stadium", "name").agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).alias("_limit"))
+    rest = compare(_open_bands(vectors.join(limits, ["stadium", "name"], "left"), index))
+    firsts = top_k(items, ["name"], k + 1, per=["stadium"]).select("stadium", F.col("name").alias("other_name"))
+    unlike = (zeros.join(firsts, "stadium").where("name != other_name")
+              .select("stadium", "name", "other_name", F.lit(0.0).alias("score")))
+    best = top_k(own.unionByName(rest).unionByName(unlike), ["score"], k, ascending=[False], tie_breaks=["other_name"],
+                 per=["stadium", "name"])
+    return best.select("stadium", "name", "rank", F.col("other_name").alias("similar_name"), "score")
+
+
+def _with_bands(items: DataFrame, band_rows: int) -> DataFrame:
+    """``items`` with their ``_angle`` and ``_band``, which is -1 for zero vectors."""
+    beside = F.sqrt(F.col("_r") * F.col("_r") + F.size("_labels"))
+    items = items.withColumn("_angle", F.when((beside != 0) | (F.col("_n") != 0), F.atan2(beside, "_n")))
+    steps = [i / MAX_BANDS for i in range(1, MAX_BANDS)]
+    edges = items.groupBy("stadium").agg(
+        F.least(F.ceil(F.count("_angle") / band_rows), F.lit(MAX_BANDS)).cast("int").alias("_bands"),
+        F.percentile_approx("_angle", steps).alias("_steps")).select("stadium", F.when(
+            F.col("_bands") > 1, F.transform(F.sequence(F.lit(1), F.col("_bands") - 1), lambda i: F.get(
+                "_steps", F.floor(i * MAX_BANDS / F.col("_bands")).cast("int") - 1))).otherwise(F.array().cast("array<double>"))
+        .alias("_edges"))
+    band = F.when(F.col("_angle").isNull(), -1).otherwise(F.size(F.filter("_edges", lambda e: e < F.col("_angle"))))
+    return items.join(edges, "stadium").withColumn("_band", band).drop("_edges")
+
+
+def _open_bands(queries: DataFrame, index: DataFrame) -> DataFrame:
+    """A row per query and further band that can hold a place scoring at least the query's ``_limit``."""
+    spans = (index.groupBy("stadium", "_band").agg(F.min("_angle").alias("low"), F.max("_angle").alias("high"))
+             .groupBy("stadium").agg(F.collect_list(F.struct("_band", "low", "high")).alias("_spans")))
+
+    def is_open(span: Column) -> Column:
+        apart = F.greatest(span["low"] - F.col("_angle"), F.col("_angle") - span["high"], F.lit(0.0))
+        most = F.when(span["_band"] < 0, 0.0).otherwise(F.cos(apart))
+        # The margin covers rounding.
+        return (span["_band"] != F.col("_band")) & (F.col("_limit").isNull() | (most + 1e-9 >= F.col("_limit")))
+
+    visits = queries.join(spans, "stadium").withColumn("_visit", F.explode(F.filter("_spans", is_open)))
+    return visits.withColumn("_band", F.col("_visit._band")).drop("_visit", "_spans")
 
 
 def multi_hot(cands: DataFrame) -> DataFrame:

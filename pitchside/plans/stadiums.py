@@ -7,13 +7,14 @@ feed the season charts and the comparison with nearby review activity.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchside import schemas
 from pitchside.functions.columns import is_valid_rating, normalize_key, title_case, try_double
 from pitchside.operators.relational import keep_first, rank_rows, surrogate_key, top_k
+from pitchside.operators.resampling import bootstrap_means
 from pitchside.plans.common import facts_of, table
 from pitchside.session import run_folder
 from pitchside.sources.attendance import extract_attendance as extract_records
@@ -120,31 +121,10 @@ def attendance_by_team(spark: SparkSession, base_dir: str) -> DataFrame:
 def mean_attendance_by_season(spark: SparkSession, base_dir: str,
                               resamples: int = BOOTSTRAP_RESAMPLES,
                               seed: int = BOOTSTRAP_SEED) -> DataFrame:
-    """Mean team average attendance per season with a 95% bootstrap interval.
-
-    Each resample draws n team-seasons with replacement; draws are hashes of
-    (season, resample, draw, seed), so a rerun gives the same interval. The
-    work is spread over (season, resample) groups rather than per season.
-    """
-    a = (attendance_of(spark, base_dir)
-         .where(F.col("season").isNotNull() & F.col("avg_spectators").isNotNull())
-         .select("season", F.col("avg_spectators").cast("double").alias("v")))
-    stats = a.groupBy("season").agg(F.count(F.lit(1)).alias("teams"), F.avg("v").alias("mean"))
-    indexed = a.withColumn("_i", F.row_number().over(
-        Window.partitionBy("season").orderBy("v")) - 1)
-    draws = (stats.select("season", "teams")
-             .withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))))
-             .withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("teams") - 1)))
-             .withColumn("_i", F.pmod(F.xxhash64("season", "_b", "_j", F.lit(seed)),
-                                      F.col("teams")).cast("int")))
-    means = (draws.join(indexed, ["season", "_i"])
-             .groupBy("season", "_b").agg(F.avg("v").alias("_m")))
-    bounds = means.groupBy("season").agg(
-        F.percentile("_m", F.array(F.lit(0.025), F.lit(0.975))).alias("_q"))
-    return stats.join(bounds, "season").select(
-        "season", "teams", "mean",
-        F.least(F.col("_q")[0], F.col("mean")).alias("ci_low"),
-        F.greatest(F.col("_q")[1], F.col("mean")).alias("ci_high"))
+    """Mean team average attendance per season with a 95% bootstrap interval."""
+    a = attendance_of(spark, base_dir).select("season", F.col("avg_spectators").cast("double").alias("v"))
+    return bootstrap_means(a, "season", "v", resamples, seed).withColumnRenamed("n", "teams").select(
+        "season", "teams", "mean", "ci_low", "ci_high")
 
 
 def attendance_with_location(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -53,9 +53,10 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every page written to WARC archives and read back through the capture index."""
-    folder, index = warc.write_archives(table(spark, base_dir, "pages"))
-    return warc.resolve_revisits(warc.read_captures(folder, index)).select(
+    """Every page written to WARC archives, looked up by its URL in the capture index and read back."""
+    pages = table(spark, base_dir, "pages")
+    folder, directory = warc.write_archives(pages)
+    return warc.resolve_revisits(warc.read_captures(folder, directory, pages.select("url"))).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

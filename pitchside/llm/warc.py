@@ -1,10 +1,11 @@
 """WARC archives with a two-level capture index.
 
 Pages become gzip members of WARC files, one file after another per task. The
-index sorts captures by their URL with the host reversed and keeps them in
-compressed blocks, each in a row with its first and last key. A lookup passes
-all these rows, unpacks the blocks whose keys span a wanted one, binary-searches
-them and reads just the byte ranges of the records it found.
+captures are sorted by their URL with the host reversed and packed into compressed
+blocks, which lie in index files. The block directory is a small table beside them: one row per
+block with its first and last key and its place. A lookup binary-searches the directory,
+reads only the blocks it names, binary-searches those, and then reads just the
+byte ranges of the records it found.
 
 Files are written under a folder that all executors share, through the file
 system that its URI names. A task that runs twice leaves a file that no index entry mentions.
@@ -15,10 +16,12 @@ from __future__ import annotations
 import gzip
 import hashlib
 import json
+import math
 import uuid
 import zlib
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
@@ -31,6 +34,11 @@ from pitchside.session import run_folder
 
 BLOCK_ENTRIES = 3000
 FILE_BYTES = 1 << 30
+# Compressed records that one task reads back.
+READ_BYTES = 64 << 20
+# The index files lie in a folder beside the archives, whose name ends so.
+_INDEX = "_index"
+_DIRECTORY = "first_key string, last_key string, file string, start long, length long, record_bytes long"
 _RECORD_ID = "urn:x-page:"
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
@@ -105,41 +113,52 @@ def _archive(batches: Iterable[pa.RecordBatch], folder: str, date: str) -> Itera
         stream.close()
 
 
-def _index_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _index_blocks(batches: Iterable[pa.RecordBatch], folder: str, block_entries: int) -> Iterator[pa.RecordBatch]:
+    """Write the sorted captures of a task as blocks of one index file; gives their directory rows."""
+    files, root = fs.FileSystem.from_uri(folder)
+    name, at, stream = f"{uuid.uuid4().hex}.blocks", 0, None
     waiting: list[list] = []
+    directory: list[tuple] = []
 
-    def pack() -> pa.RecordBatch:
+    def pack() -> None:
+        nonlocal at, stream
+        stream = stream or files.open_output_stream(f"{root}{_INDEX}/{name}", compression=None)
         block = zlib.compress("\n".join(map(json.dumps, waiting)).encode())
-        out = pa.RecordBatch.from_arrays([pa.array([waiting[0][0]]), pa.array([waiting[-1][0]]), pa.array([block])],
-                                         names=["first_key", "last_key", "block"])
+        stream.write(block)
+        directory.append((waiting[0][0], waiting[-1][0], name, at, len(block), sum(e[4] for e in waiting)))
+        at += len(block)
         waiting.clear()
-        return out
 
     for batch in batches:
         for row in zip(*(column.to_pylist() for column in batch.columns)):
             waiting.append(list(row))
-            if len(waiting) == BLOCK_ENTRIES:
-                yield pack()
+            if len(waiting) == block_entries:
+                pack()
     if waiting:
-        yield pack()
+        pack()
+    if stream is not None:
+        stream.close()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*directory), [pa.string()] * 3 + [pa.int64()] * 3)],
+            names=["first_key", "last_key", "file", "start", "length", "record_bytes"])
 
 
 def write_archives(pages: DataFrame, min_revisit_bytes: int = 100,
-                   date: str = "1970-01-01T00:00:00Z") -> tuple[str, DataFrame]:
-    """Write one record per row and return the folder and its index.
+                   date: str = "1970-01-01T00:00:00Z", block_entries: int = BLOCK_ENTRIES) -> tuple[str, DataFrame]:
+    """Write one record per row and return the folder and its block directory.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; null html is an empty payload.
     Of equal payloads of at least ``min_revisit_bytes``, the smallest ``page_id``
-    is stored as a response and the others as revisits of it. The index has a row
-    per block: ``first_key``, ``last_key`` and the compressed entries. An empty
-    table gives an empty index.
+    is stored as a response and the others as revisits of it. A repeated ``page_id``
+    gets a record per row. An empty table gives an empty directory.
     """
     spark = pages.sparkSession
     folder = run_folder(spark, "warc")
     if "://" not in folder:
         folder = f"file://{folder}"
     files, root = fs.FileSystem.from_uri(folder)
-    files.create_dir(root, recursive=True)
+    for place in (root, root + _INDEX):
+        files.create_dir(place, recursive=True)
     html = F.coalesce("html", F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), "url", "html", F.sha2(html, 256).alias("digest"))
     repeated = written(
@@ -150,59 +169,117 @@ def write_archives(pages: DataFrame, min_revisit_bytes: int = 100,
     entries = written(rows.mapInArrow(
         lambda batches: _archive(batches, folder, date),
         "key string, page_id long, file string, start long, length long"), "captures")
-    index = (entries.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
-             .mapInArrow(_index_blocks, "first_key string, last_key string, block binary"))
-    return folder, written(index, "capture_index")
+    directory = (entries.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
+                 .mapInArrow(lambda batches: _index_blocks(batches, folder, block_entries), _DIRECTORY))
+    return folder, written(directory, "block_directory")
+
+
+def _files_of(batches: Iterable[pa.RecordBatch], firsts: list[str], lasts: list[str], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The key of each URL with every index file whose keys span it."""
+    for batch in batches:
+        keys = [url_key(url) for url in batch.column("url").to_pylist()]
+        spans = [range(bisect_left(lasts, key), bisect_right(firsts, key)) for key in keys]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([names[i] for span in spans for i in span], pa.string()),
+             pa.array([key for key, span in zip(keys, spans) for _ in span], pa.string())], names=["file", "first_key"])
 
 
-def _captures(batches: Iterable[pa.RecordBatch], folder: str, keys: list[str] | None) -> Iterator[pa.RecordBatch]:
+def _search_directory(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks that can hold each wanted key; a file's directory rows come before its wanted keys, both sorted."""
+    file, firsts, lasts, places, previous = None, [], [], [], None
+    for batch in batches:
+        found: list[tuple] = []
+        for row in zip(*(batch.column(c).to_pylist() for c in ("file", "first_key", "last_key", "start", "length", "record_bytes"))):
+            name, key, last = row[:3]
+            if name != file:
+                file, firsts, lasts, places, previous = name, [], [], [], None
+            if last is not None:
+                firsts.append(key)
+                lasts.append(last)
+                places.append(row[3:])
+            elif key != previous:
+                previous = key
+                found += [(name, *places[i], key) for i in range(bisect_left(lasts, key), bisect_right(firsts, key))]
+        columns = list(zip(*found)) or [()] * 5
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string()))],
+            names=["file", "start", "length", "record_bytes", "key"])
+
+
+def find_blocks(directory: DataFrame, urls: DataFrame) -> DataFrame:
+    """The index blocks that can hold each ``url``: one row per block and wanted ``key``.
+
+    The driver holds the first and last key of each index file, of which there is one per
+    task that sorted the index. A URL with very many captures names all of their blocks.
+    """
+    spans = directory.groupBy("file").agg(F.min("first_key"), F.max("last_key")).collect()
+    names, firsts, lasts = (list(c) for c in zip(*sorted(spans, key=lambda s: (s[1], s[2])))) if spans else ([], [], [])
+    wanted = (urls.select("url").distinct()
+              .mapInArrow(lambda batches: _files_of(batches, firsts, lasts, names), "file string, first_key string"))
+    return (directory.unionByName(wanted, allowMissingColumns=True).repartition("file")
+            .sortWithinPartitions("file", F.col("last_key").isNull(), "first_key", "last_key")
+            .mapInArrow(_search_directory, "file string, start long, length long, record_bytes long, key string"))
+
+
+def _entries(block: bytes, keys: list[str | None]) -> list[list]:
+    """The captures of ``keys`` in a block, or all for the key None, in the order of the archives."""
+    entries = [json.loads(line) for line in zlib.decompress(block).decode().split("\n")]
+    if keys != [None]:
+        sorted_keys = [e[0] for e in entries]
+        entries = [e for k in keys for e in entries[bisect_left(sorted_keys, k):bisect_right(sorted_keys, k)]]
+    return sorted(entries, key=lambda e: e[2:4])
+
+
+def _captures(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     files, root = fs.FileSystem.from_uri(folder)
     names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "html"]
     types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string()]
-    for batch in batches:
-        for low, high, block in zip(*(column.to_pylist() for column in batch.columns)):
-            wanted = None
-            if keys is not None:
-                wanted = keys[bisect_left(keys, low):bisect_left(keys, high + "\0")]
-                if not wanted:
-                    continue
-            entries = [json.loads(line) for line in zlib.decompress(block).decode().split("\n")]
-            if wanted is not None:
-                sorted_keys = [e[0] for e in entries]
-                entries = [e for k in wanted for e in
-                           entries[bisect_left(sorted_keys, k):bisect_left(sorted_keys, k + "\0")]]
-            found, size, name, stream = [], 0, None, None
-            for _, _, file, start, length in sorted(entries, key=lambda e: e[2:4]):
-                if file != name:
-                    name, stream = file, files.open_input_file(f"{root}/{file}")
-                headers, payload = parse_record(gzip.decompress(stream.read_at(length, start)))
-                revisit = headers["WARC-Type"] == "revisit"
-                digest = headers["WARC-Payload-Digest"].removeprefix("sha256:")
-                if not revisit and hashlib.sha256(payload).hexdigest() != digest:
-                    raise ValueError(f"{file} is damaged at byte {start}")
-                found.append((_page(headers["WARC-Record-ID"]), headers["WARC-Target-URI"],
-                              None if revisit else len(payload), digest, headers["WARC-Type"],
-                              _page(headers.get("WARC-Refers-To")), None if revisit else payload.decode()))
-                size += len(payload)
-                if size > 1 << 24:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names=names)
-                    found, size = [], 0
-            if found:
+    wanted = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("file", "start", "length", "key"))))
+    for (index_file, at, size), rows in groupby(wanted, key=lambda row: row[:3]):
+        with files.open_input_file(f"{root}{_INDEX}/{index_file}") as stream:
+            block = stream.read_at(size, at)
+        found, held, name, stream = [], 0, None, None
+        for _, _, file, start, length in _entries(block, [row[3] for row in rows]):
+            if file != name:
+                name, stream = file, files.open_input_file(f"{root}/{file}")
+            headers, payload = parse_record(gzip.decompress(stream.read_at(length, start)))
+            revisit = headers["WARC-Type"] == "revisit"
+            digest = headers["WARC-Payload-Digest"].removeprefix("sha256:")
+            if not revisit and hashlib.sha256(payload).hexdigest() != digest:
+                raise ValueError(f"{file} is damaged at byte {start}")
+            found.append((_page(headers["WARC-Record-ID"]), headers["WARC-Target-URI"],
+                          None if revisit else len(payload), digest, headers["WARC-Type"],
+                          _page(headers.get("WARC-Refers-To")), None if revisit else payload.decode()))
+            held += len(payload)
+            if held > 1 << 24:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names=names)
+                found, held = [], 0
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names=names)
 
 
-def read_captures(folder: str, index: DataFrame, urls: list[str] | None = None) -> DataFrame:
+def read_captures(folder: str, directory: DataFrame, urls: DataFrame | list[str] | None = None) -> DataFrame:
     """The records of ``urls``, or all, as they are in the archives.
 
-    Each row has ``page_id``, ``url``, ``payload_bytes``, ``payload_digest``,
-    ``record_type``, ``refers_to`` and ``html``; a revisit's size and html are
+    ``urls`` is a list or a table of any size with a column ``url``; repeated URLs count once, and
+    those without a capture give nothing. Each row has ``page_id``, ``url``, ``payload_bytes``,
+    ``payload_digest``, ``record_type``, ``refers_to`` and ``html``; a revisit's size and html are
     null, see ``resolve_revisits``. A response whose digest is wrong stops the job.
     """
-    keys = None if urls is None else sorted({url_key(u) for u in urls})
-    return index.mapInArrow(
-        lambda batches: _captures(batches, folder, keys),
-        "page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
-        "refers_to long, html string")
+    spark = directory.sparkSession
+    if isinstance(urls, list):
+        urls = spark.createDataFrame([(u,) for u in urls], "url string")
+    if urls is None:
+        blocks = directory.withColumn("key", F.lit(None).cast("string"))
+    else:
+        blocks = written(find_blocks(directory, urls), "wanted_blocks")
+    size = blocks.select("file", "start", "record_bytes").distinct().agg(F.sum("record_bytes")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / READ_BYTES))
+    return (blocks.select("file", "start", "length", "key").repartition(tasks, "file", "start")
+            .sortWithinPartitions("file", "start", "key").mapInArrow(
+                lambda batches: _captures(batches, folder),
+                "page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
+                "refers_to long, html string"))
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:

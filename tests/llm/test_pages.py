@@ -37,9 +37,25 @@ def test_archives_round_trip(spark):
         assert gzip.decompress(files.open_input_file(info.path).read()).startswith(b"WARC/1.1\r\nWARC-Type: ")
 
 
+def test_lookups_read_only_the_blocks_of_their_urls(spark):
+    rows = [(i, f"http://h{i % 7}.example/{i % 40}", f"<p>{i}</p>") for i in range(150)]
+    rows += [(200 + i, "http://hot.example/", f"<p>hot {i}</p>") for i in range(90)] + [(400, None, "x"), (400, None, "x")]
+    folder, directory = warc.write_archives(spark.createDataFrame([(*r, "f") for r in rows], PAGES), block_entries=4)
+    assert directory.count() >= len(rows) / 4
+    urls = ["http://hot.example/", "http://h3.example/3", "http://h3.example/3#again", "http://absent.example/", None]
+    wanted = spark.createDataFrame([(u,) for u in urls], "url string")
+    found = sorted((r["page_id"], r["html"]) for r in warc.read_captures(folder, directory, wanted).collect())
+    assert found == sorted((i, h) for i, u, h in rows if u in urls)
+    few = warc.find_blocks(directory, wanted.where("url like '%h3%'"))
+    assert 1 <= few.count() <= 3
+    everything = warc.read_captures(folder, directory, spark.createDataFrame(rows, "id long, url string, html string"))
+    assert sorted(r["page_id"] for r in everything.collect()) == sorted(r[0] for r in rows)
+
+
 def test_no_pages_no_records(spark):
     folder, index = warc.write_archives(spark.createDataFrame([], PAGES))
     assert warc.read_captures(folder, index).count() == 0
+    assert warc.read_captures(folder, index, ["http://a.example/"]).count() == 0
 
 
 def test_blocks_close_what_pages_leave_open():

@@ -20,6 +20,8 @@ from pitchside.llm.tables import written
 
 BLOCK_ROWS = 8192
 QUERY_ROWS = 256
+# Queries whose best rows a task holds before it passes them on.
+HELD_QUERIES = 100_000
 GROUP = 8
 
 
@@ -77,6 +79,15 @@ def best_products(query: np.ndarray, body: np.ndarray, rest: np.ndarray, k: int,
 
 def _search(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     best: dict[tuple[int, int], tuple[int, np.ndarray, np.ndarray]] = {}
+
+    def passed_on() -> Iterator[pa.RecordBatch]:
+        for (block, place), (query_id, found, scores) in best.items():
+            n = len(found)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(n, block)), pa.array(np.full(n, place)), pa.array(np.full(n, query_id)),
+                 pa.array(found), pa.array(scores.astype(np.int64))], names=["block", "place", "query_id", "id", "score"])
+        best.clear()
+
     for batch in batches:
         for row in batch.to_pylist():
             size = row["dimensions"]
@@ -95,11 +106,9 @@ def _search(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
                 found, scores = np.append(old_ids, ids[found]), np.append(old, scores)
                 order = np.lexsort((found, -scores))[:k]
                 best[key] = (int(query_id), found[order], scores[order])
-    for (block, place), (query_id, found, scores) in best.items():
-        n = len(found)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(n, block)), pa.array(np.full(n, place)), pa.array(np.full(n, query_id)),
-             pa.array(found), pa.array(scores.astype(np.int64))], names=["block", "place", "query_id", "id", "score"])
+            if len(best) > HELD_QUERIES:
+                yield from passed_on()
+    yield from passed_on()
 
 
 def _queries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,8 +127,29 @@ def _queries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     names=["q_block", "dimensions", "q_places", "q_ids", "q_body"])
 
 
+def _meetings(blocks: DataFrame, queries: DataFrame, query_bytes: int) -> DataFrame:
+    """Every block beside every pack of queries of its dimensions; whole blocks meet here, not rows.
+
+    Queries of up to ``query_bytes`` are sent to all tasks. More are cut into parts of that
+    size and the blocks into parts eight times as large; each two parts meet under a key of their own.
+    """
+    def parts(packs: DataFrame, body: str, size: int) -> int:
+        return -(-(packs.agg(F.sum(F.length(body))).first()[0] or 1) // size)
+
+    query_parts = parts(queries, "q_body", query_bytes)
+    if query_parts == 1:
+        return blocks.join(F.broadcast(queries), "dimensions")
+    block_parts = parts(blocks, "body", 8 * query_bytes)
+    part = F.pmod(F.xxhash64("block"), F.lit(block_parts)).cast("int")
+    query_part = F.pmod(F.xxhash64("q_block", "q_places"), F.lit(query_parts)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    return (blocks.withColumn("part", part).withColumn("query_part", every(query_parts))
+            .join(queries.withColumn("query_part", query_part).withColumn("part", every(block_parts)),
+                  ["dimensions", "part", "query_part"]))
+
+
 def top_products(vectors: DataFrame, is_query: str, k: int = 10, scale: float = 1024.0,
-                 id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+                 id_col: str = "vec_id", vector_col: str = "embedding", query_bytes: int = 8 << 20) -> DataFrame:
     """Each query row's ``k`` rows with the largest inner product, of all rows but itself.
 
     ``is_query`` is an SQL condition that picks the queries. Components are first
@@ -128,6 +158,7 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 10, scale: float =
     Rows without an id, and vectors that are null or hold null or non-finite
     components, take no part. Vectors are compared with those of their own length.
     A repeated query row gets its own result, in which its copies count as other rows.
+    A task holds about ``query_bytes`` of queries at a time, however many there are.
     """
     finite = F.forall(vector_col, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     rows = vectors.where(finite & F.col(id_col).isNotNull()).select(
@@ -138,8 +169,7 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 10, scale: float =
     blocks = written(blocks.withColumn("block", F.monotonically_increasing_id()), "vector_blocks")
     queries = written(blocks.mapInArrow(
         _queries, "q_block long, dimensions int, q_places binary, q_ids binary, q_body binary"), "query_blocks")
-    # Whole blocks meet here, a few thousand rows each, not rows.
-    pairs = blocks.drop("is_query").join(queries, "dimensions")
+    pairs = _meetings(blocks.drop("is_query"), queries, query_bytes)
     found = pairs.mapInArrow(lambda batches: _search(batches, k),
                              "block long, place long, query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("block", "place").orderBy(F.desc("score"), "id"))

@@ -29,6 +29,8 @@ def test_top_products_equal_brute_force(spark):
         best = [j for j in np.lexsort((np.arange(700), -products)) if j != q][:10]
         expected |= {(q, rank, int(j), int(products[j])) for rank, j in enumerate(best, 1)}
     assert {tuple(r) for r in found.collect()} == expected
+    parts = vector_search.top_products(spark.createDataFrame(rows + odd, VECTORS).repartition(3), "vec_id % 100 = 0", k=10, query_bytes=400)
+    assert parts.count() == len(expected) and {tuple(r) for r in parts.collect()} == expected
     assert vector_search.top_products(spark.createDataFrame([], VECTORS), "true").count() == 0
     few = vector_search.top_products(spark.createDataFrame(rows[:3], VECTORS), "vec_id = 0").collect()
     assert sorted(r["rank"] for r in few) == [1, 2]

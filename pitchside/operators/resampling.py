@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def poisson_weight(uniform: Column) -> Column:
     """A Poisson(1) count from a number drawn evenly from [0, 1)."""
     below = [sum(math.exp(-1) / math.factorial(i) for i in range(n + 1)) for n in range(17)]
-    return F.size(F.filter(F.array(*map(F.lit, below)), lambda limit: limit <= uniform))
+    return sum((uniform >= limit).cast("int") for limit in below)
 
 
 def bootstrap_means(rows: DataFrame, group: str, value: str, resamples: int = 2000, seed: int = 0,

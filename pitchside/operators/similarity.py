@@ -120,15 +120,19 @@ def similar_all(cands: DataFrame, k: int = 5, block_size: int = 512, band_rows:
                              ["stadium", "_band"], "name", k, cosine_block, higher_is_better=True, out_schema_extra="",
                              block_size=block_size).select("stadium", "name", "other_name", "score")
 
+    def ranked(found: DataFrame) -> DataFrame:
+        best = top_k(found, ["score"], k, ascending=[False], tie_breaks=["other_name"], per=["stadium", "name"])
+        return best.select("stadium", "name", "rank", F.col("other_name").alias("similar_name"), "score")
+
+    if items.where("_band != 0").isEmpty():
+        return ranked(compare(vectors))
     own = checkpointed(compare(vectors))
     limits = own.groupBy("stadium", "name").agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).alias("_limit"))
     rest = compare(_open_bands(vectors.join(limits, ["stadium", "name"], "left"), index))
     firsts = top_k(items, ["name"], k + 1, per=["stadium"]).select("stadium", F.col("name").alias("other_name"))
     unlike = (zeros.join(firsts, "stadium").where("name != other_name")
               .select("stadium", "name", "other_name", F.lit(0.0).alias("score")))
-    best = top_k(own.unionByName(rest).unionByName(unlike), ["score"], k, ascending=[False], tie_breaks=["other_name"],
-                 per=["stadium", "name"])
-    return best.select("stadium", "name", "rank", F.col("other_name").alias("similar_name"), "score")
+    return ranked(own.unionByName(rest).unionByName(unlike))
 
 
 def _with_bands(items: DataFrame, band_rows: int) -> DataFrame:

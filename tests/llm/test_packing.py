@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -48,6 +49,17 @@ def test_packings_of_few_pieces_are_the_best():
     assert packing.complete_bins({}, 10) == []
 
 
+def test_a_packing_of_many_lengths_takes_little_memory():
+    draw = random.Random(0)
+    counts = {n: draw.randint(1, 2 + 20_000 // n) for n in range(9, 1001)}
+    tracemalloc.start()
+    found = packing.complete_bins(counts, 1000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(times for _, times in found) == packing.least_sequences(counts, 1000) < sum(n for _, n in packing.best_fit(counts, 1000))
+    assert peak < 10_000_000
+
+
 def test_every_piece_has_its_own_place(spark):
     draw = random.Random(2)
     lengths = [1] * 400 + [100] * 50 + [draw.randint(1, 100) for _ in range(500)]

@@ -199,3 +199,15 @@ def test_an_index_smaller_than_k(spark, rows):
     for search in (knn.nearest, knn.approx_nearest):
         found = sorted((r["row_id"], r["rank"], r["other_row_id"]) for r in search(asked, index, 5, 1).collect())
         assert found == ([] if not rows else [(9, 1, 1), (9, 2, 0), (9, 3, 2), (10, 1, 0), (10, 2, 1), (10, 3, 2)])
+
+
+def test_a_query_is_sent_once_to_cells_that_lie_together(spark, monkeypatch):
+    from pitchside.operators import pivots
+
+    monkeypatch.setattr(pivots, "CELL_ROWS", 10)
+    asked, _ = _vectors(spark, 40, 12, 1)
+    rows, _ = _vectors(spark, 300, 12, 2)
+    index = pivots.pivot_index(rows, 12, "row_id")
+    everywhere = lambda to_pivots, _: np.ones(to_pivots.shape, dtype=bool)
+    sent, held, tasks = index.dealt(pivots.flat(asked, "row_id"), 40, everywhere)
+    assert len(index.pivots) > 5 and (sent.count(), held.count(), tasks) == (40, 300, 1)

@@ -19,3 +19,12 @@ def test_no_reading_task_collects_distinct_rows(spark, capsys):
     facts.explain()
     above_join = capsys.readouterr().out.split("Join")[0].split("Exchange")
     assert len(above_join) == 2 and "Aggregate" in above_join[0] and "Aggregate" not in above_join[1]
+
+
+def test_tasks_of_distinct_rows_are_not_merged(spark, capsys):
+    raw = spark.createDataFrame([], schemas.RAW_TABLES["review_dump"])
+    places = spark.createDataFrame([], "gmap_id string, stadium string, name string, address string, latitude double, longitude double, "
+                                       "avg_rating double, num_of_reviews long, url string")
+    review_facts(dated_reviews(raw), places).explain()
+    # Adaptive execution keeps partitions that were asked for by number.
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out

@@ -4,9 +4,11 @@ import os
 import random
 import tracemalloc
 import zlib
+from array import array
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -115,3 +117,18 @@ def test_documents_of_a_folder(spark, data_root):
         total[r["doc_id"]] += len(tokenizer.encode(r["text"] or "", add_special_tokens=False).ids) + 1
     assert {r["doc_id"]: r["n"] for r in found.groupBy("doc_id").agg(F.sum("length").alias("n")).collect()} == total
     assert found.select("sequence_id", "offset").distinct().count() == found.count()
+
+
+def test_common_words_are_encoded_once_among_ever_new_ones(monkeypatch):
+    monkeypatch.setattr(tokens, "_KNOWN_WORDS", 20)
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encoder = tokens.WordEncoder(file.read())
+    learned, learn = Counter(), encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: (learned.update(words), learn(words)))
+    # Words made up for the test.
+    texts = ["The café, Again " + " ".join(f"new{chr(97 + i)}{chr(97 + j)}" for j in range(10)) for i in range(20)]
+    ids = [found for text in texts for found in encoder.encode(pa.array([text]))]
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    assert ids == [array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes() for text in texts]
+    assert learned["The"] == learned["café"] == learned["Again"] == 1
+    assert len(encoder.known) + len(encoder.older) < 100

@@ -7,6 +7,7 @@ import zlib
 from array import array
 from collections import Counter
 from itertools import accumulate
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -132,3 +133,15 @@ def test_common_words_are_encoded_once_among_ever_new_ones(monkeypatch):
     assert ids == [array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes() for text in texts]
     assert learned["The"] == learned["café"] == learned["Again"] == 1
     assert len(encoder.known) + len(encoder.older) < 100
+
+
+def test_latin_words_go_to_the_model_directly():
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encoder = tokens.WordEncoder(file.read())
+    whole, slow = encoder.tokenizer, []
+    encoder.tokenizer = SimpleNamespace(model=whole.model, encode=lambda words, **kind: (slow.extend(words), whole.encode(words, **kind))[1])
+    # Words made up for the test; the capital I with a dot becomes two pieces.
+    texts = ["Café, ÉCOLE. straße! niño;", "don't İ. Iİ, x.y. a4 e\u0301. \u4e2d\u6587, ΟΔΟΣ.", None, "a. b.,\vc? d", ""]
+    assert list(encoder.encode(pa.array(texts))) == [
+        array("I", whole.encode(text or "", add_special_tokens=False).ids).tobytes() for text in texts]
+    assert not {"Café", "ÉCOLE", "straße", "niño"} & set(slow)

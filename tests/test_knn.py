@@ -211,3 +211,19 @@ def test_a_query_is_sent_once_to_cells_that_lie_together(spark, monkeypatch):
     everywhere = lambda to_pivots, _: np.ones(to_pivots.shape, dtype=bool)
     sent, held, tasks = index.dealt(pivots.flat(asked, "row_id"), 40, everywhere)
     assert len(index.pivots) > 5 and (sent.count(), held.count(), tasks) == (40, 300, 1)
+
+
+def test_search_blocks_store_every_row_once(spark):
+    from pitchside.operators import pivots
+
+    asked, _ = _vectors(spark, 90, 12, 1)
+    rows, _ = _vectors(spark, 300, 12, 2)
+    index = pivots.pivot_index(rows, 12, "row_id", block_size=32)
+    everywhere = lambda to_pivots, _: np.ones(to_pivots.shape, dtype=bool)
+    sent, held, tasks = index.dealt(pivots.flat(asked, "row_id"), 90, everywhere)
+    assert (sent.count(), held.count(), tasks) == (90, 300, 30)
+    blocks = pivots.packed(held, "_part", 10)
+    assert blocks.count() == blocks.rdd.getNumPartitions() == 10
+    found = index.compare(pivots.flat(asked, "row_id"), 90, 300, everywhere)
+    assert found.select("row_id", "other_row_id").distinct().count() == 90 * 300
+    assert "CartesianProduct" in found._jdf.queryExecution().toString()
